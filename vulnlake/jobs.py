@@ -10,11 +10,13 @@ write it under the session's work folder (see :mod:`vulnlake.plans.lakehouse`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
-from vulnlake.operators import analyst, feeds, summaries
+from vulnlake.operators import analyst, feeds, monitoring, quality, summaries
+from vulnlake.plans import catalog, refresh
 from vulnlake.plans.lakehouse import Lakehouse
-from vulnlake.sources.writers import write_csv_report
+from vulnlake.sources.writers import write_csv_report, write_json_report
 
 # Dashboard filter settings of the standard filtered view.
 DASHBOARD_LEVELS = ["Critical", "High", "Medium"]
@@ -212,3 +214,90 @@ def top_priority_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_top_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyst.inspection_top_priorities(lakehouse(spark, data_dir).vulnerability_priority())
 
+
+
+# ---------------------------------------------------------------------------- quality, publishing, refresh
+
+
+def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18-check report over the gold tables, also written as CSV."""
+    return refresh.gold_quality_report(lakehouse(spark, data_dir))
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status totals of the quality report and the pass/stop verdict.
+
+    Use :func:`vulnlake.plans.refresh.enforce_quality_gate` to turn a stop into an error.
+    """
+    return quality.quality_gate(gold_quality_report(spark, data_dir))
+
+
+def publish_analytics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish raw views, staging views and mart tables; one row per published name."""
+    return catalog.publish_analytics_tables(lakehouse(spark, data_dir))
+
+
+def constraint_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 declared column tests over the published raw tables and marts."""
+    return quality.constraint_tests(catalog.published_tables(lakehouse(spark, data_dir)))
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existence, rows and columns of the silver and gold tables."""
+    lh = lakehouse(spark, data_dir)
+    names = ["silver_nvd", "silver_kev", "silver_epss", *refresh.GOLD_STEPS]
+    tables = {name: getattr(lh, name)() for name in names}
+    return quality.profile_tables(spark, tables)
+
+
+def risk_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh from raw feeds to marts; one row per table written."""
+    return refresh.RefreshRun(lakehouse(spark, data_dir)).run()
+
+
+# ---------------------------------------------------------------------------- access log
+
+
+def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lakehouse(spark, data_dir).input("api_requests")
+
+
+def endpoint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-endpoint health, busiest first; also written as CSV."""
+    lh = lakehouse(spark, data_dir)
+    out = monitoring.endpoint_summary(_request_log(spark, data_dir))
+    write_csv_report(out.orderBy(F.desc("request_count"), "path"), lh.report_path("api_endpoint_summary"),
+                     single_file=False)
+    return out.orderBy(F.desc("request_count"), "path")
+
+
+def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row service health summary; also written as JSON."""
+    lh = lakehouse(spark, data_dir)
+    out = monitoring.monitoring_summary(_request_log(spark, data_dir))
+    write_json_report(out, lh.report_path("api_monitoring_summary"))
+    return out
+
+
+def requests_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.requests_by_path(_request_log(spark, data_dir)).orderBy(F.desc("requests"), "path")
+
+
+def requests_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.requests_by_status(_request_log(spark, data_dir))
+
+
+def request_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.request_traffic_windows(_request_log(spark, data_dir))
+
+
+def request_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest counts of the access log; rows with unusable times go to a quarantine folder."""
+    lh = lakehouse(spark, data_dir)
+    log = _request_log(spark, data_dir)
+    monitoring.unusable_log_rows(log).write.mode("overwrite").parquet(lh.path("quarantine", "api_requests"))
+    return monitoring.request_log_checks(log)
+
+
+def approx_endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.approx_endpoint_latency(_request_log(spark, data_dir))

@@ -34,3 +34,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     beyond the bound the join is left to the planner, which shuffles both sides.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+def exact_mean_sql(column: str, places: int) -> str:
+    """DuckDB text for an exact mean rounded half up: integer arithmetic on micro-units."""
+    scale = 10 ** 12
+    step = 10 ** places
+    total = f"sum(({column}::VARCHAR::DECIMAL(38, 12) * {scale})::HUGEINT)"
+    n = f"count({column})"
+    return (f"CASE WHEN {n} > 0 THEN (({total} * {2 * step} + {n} * {scale}) // (2 * {n} * {scale}))::DOUBLE"
+            f" / {step} END")

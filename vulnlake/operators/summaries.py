@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.parsing import exact_mean, round_half_up
+from vulnlake.operators.common import exact_mean_sql
 
 VENDOR_RISK_SUMMARY_COLUMNS = [
     "vendor", "product_name", "total_vulnerabilities", "known_exploited_count", "average_risk_score",
@@ -113,24 +114,14 @@ def approx_vendor_cve_counts(priority: DataFrame, relative_sd: float = 0.01) ->
 # ---------------------------------------------------------------------------- reference SQL (DuckDB)
 
 
-def _exact_mean_sql(column: str, places: int) -> str:
-    """DuckDB text for an exact mean rounded half up: integer arithmetic on micro-units."""
-    scale = 10 ** 12
-    step = 10 ** places
-    total = f"sum(({column}::VARCHAR::DECIMAL(38, 12) * {scale})::HUGEINT)"
-    n = f"count({column})"
-    return (f"CASE WHEN {n} > 0 THEN (({total} * {2 * step} + {n} * {scale}) // (2 * {n} * {scale}))::DOUBLE"
-            f" / {step} END")
-
-
 # Over a fact relation named vulnerability_priority.
 VENDOR_RISK_SUMMARY_SQL = f"""
 SELECT vendor, product_name,
   count(DISTINCT cve_id)::BIGINT AS total_vulnerabilities,
   coalesce(sum(is_known_exploited), 0)::BIGINT AS known_exploited_count,
-  {_exact_mean_sql('risk_score', 2)} AS average_risk_score,
+  {exact_mean_sql('risk_score', 2)} AS average_risk_score,
   round(max(risk_score)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS maximum_risk_score,
-  {_exact_mean_sql('epss_score', 4)} AS average_epss_score,
+  {exact_mean_sql('epss_score', 4)} AS average_epss_score,
   count(*) FILTER (WHERE priority_level = 'Critical')::BIGINT AS critical_count,
   count(*) FILTER (WHERE priority_level = 'High')::BIGINT AS high_count
 FROM vulnerability_priority WHERE vendor IS NOT NULL
@@ -141,8 +132,8 @@ MONTHLY_VULNERABILITY_TRENDS_SQL = f"""
 SELECT published_year, published_month,
   count(DISTINCT cve_id)::BIGINT AS total_cve_count,
   coalesce(sum(is_known_exploited), 0)::BIGINT AS known_exploited_count,
-  {_exact_mean_sql('cvss_base_score', 2)} AS average_cvss_score,
-  {_exact_mean_sql('epss_score', 4)} AS average_epss_score,
+  {exact_mean_sql('cvss_base_score', 2)} AS average_cvss_score,
+  {exact_mean_sql('epss_score', 4)} AS average_epss_score,
   count(*) FILTER (WHERE priority_level = 'Critical')::BIGINT AS critical_count,
   count(*) FILTER (WHERE priority_level = 'High')::BIGINT AS high_count,
   count(*) FILTER (WHERE attack_vector = 'NETWORK')::BIGINT AS network_attack_vector_count
@@ -155,10 +146,10 @@ CWE_RISK_SUMMARY_SQL = f"""
 SELECT cwe_id,
   count(DISTINCT cve_id)::BIGINT AS total_vulnerabilities,
   coalesce(sum(is_known_exploited), 0)::BIGINT AS known_exploited_count,
-  {_exact_mean_sql('risk_score', 2)} AS average_risk_score,
+  {exact_mean_sql('risk_score', 2)} AS average_risk_score,
   round(max(risk_score)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS maximum_risk_score,
-  {_exact_mean_sql('cvss_base_score', 2)} AS average_cvss_score,
-  {_exact_mean_sql('epss_score', 4)} AS average_epss_score
+  {exact_mean_sql('cvss_base_score', 2)} AS average_cvss_score,
+  {exact_mean_sql('epss_score', 4)} AS average_epss_score
 FROM vulnerability_priority WHERE cwe_id IS NOT NULL
 GROUP BY cwe_id
 """

@@ -8,7 +8,7 @@ in DuckDB and compares them with the Spark jobs.
 
 from __future__ import annotations
 
-from vulnlake.operators import analyst, feeds, gold, marts, silver, summaries
+from vulnlake.operators import analyst, feeds, gold, marts, monitoring, silver, summaries
 
 # Step name -> (SQL, steps it reads). Raw tables are not listed.
 STEPS: dict[str, tuple[str, list[str]]] = {
@@ -49,6 +49,12 @@ STEPS: dict[str, tuple[str, list[str]]] = {
     "cwe_ranking": (analyst.CWE_RANKING_SQL, ["cwe_risk_summary"]),
     "top_priority_table": (analyst.TOP_PRIORITY_TABLE_SQL, ["filter_vulnerabilities", "vulnerability_priority"]),
     "inspection_top_priorities": (analyst.INSPECTION_TOP_PRIORITIES_SQL, ["vulnerability_priority"]),
+    "endpoint_summary": (monitoring.ENDPOINT_SUMMARY_SQL, []),
+    "monitoring_summary": (monitoring.MONITORING_SUMMARY_SQL, []),
+    "requests_by_path": (monitoring.REQUESTS_BY_PATH_SQL, []),
+    "requests_by_status": (monitoring.REQUESTS_BY_STATUS_SQL, []),
+    "request_traffic_windows": (monitoring.REQUEST_TRAFFIC_WINDOWS_SQL, []),
+    "request_log_ingest": (monitoring.REQUEST_LOG_INGEST_SQL, []),
 }
 
 
