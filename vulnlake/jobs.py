@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
-from vulnlake.operators import analyst, feeds, monitoring, quality, summaries
+from vulnlake.operators import analyst, feeds, monitoring, quality, remediation, retrieval, summaries
 from vulnlake.plans import catalog, refresh
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.sources.writers import write_csv_report, write_json_report
@@ -301,3 +301,109 @@ def request_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.approx_endpoint_latency(_request_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------- guidance and remediation
+
+
+def guidance_tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored term-weight index over the remediation guides."""
+    return lakehouse(spark, data_dir).guidance_index()
+
+
+def retrieval_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guidance search text of every prioritised vulnerability."""
+    return retrieval.retrieval_query(lakehouse(spark, data_dir).mart_vulnerability_priority())
+
+
+def retrieve_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar guides per distinct search text."""
+    lh = lakehouse(spark, data_dir)
+    queries = retrieval.retrieval_query(lh.mart_vulnerability_priority())
+    return retrieval.retrieve(queries, lh.guidance_index(), lh.guidance_docs())
+
+
+def _source_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    lh = lakehouse(spark, data_dir)
+    return remediation.contextual_source_arrays(lh.mart_vulnerability_priority(), lh.guidance_index(),
+                                                lh.guidance_docs())
+
+
+def contextual_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three fitting guides per vulnerability, with a fallback search."""
+    return remediation.contextual_sources(_source_arrays(spark, data_dir))
+
+
+def response_urgency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remediation.urgency_table(lakehouse(spark, data_dir).mart_vulnerability_priority())
+
+
+def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remediation.recommended_actions(lakehouse(spark, data_dir).mart_vulnerability_priority())
+
+
+def priority_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remediation.priority_reasons(lakehouse(spark, data_dir).mart_vulnerability_priority())
+
+
+def remediation_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One remediation plan per plan request, stored as JSON for reuse."""
+    lh = lakehouse(spark, data_dir)
+
+    def build() -> DataFrame:
+        return remediation.remediation_plans(lh.input("plan_requests"), lh.mart_vulnerability_priority(),
+                                             lh.guidance_index(), lh.guidance_docs())
+
+    with lh._lock:
+        if not lh.is_built("remediation_plans"):
+            build().write.mode("overwrite").option("ignoreNullFields", False).json(lh.path("plans", "requests"))
+            lh._built.add("remediation_plans")
+    return spark.read.schema(build().schema).json(lh.path("plans", "requests"))
+
+
+def remediation_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans flattened for tabular use: arrays as counts and texts joined by newlines."""
+    plans = remediation_plans(spark, data_dir)
+    return plans.select(
+        "request_id", "cve_id", "found", "priority_level", "risk_score", "urgency", "recommended_sla",
+        F.array_join("why_this_priority", "\n").alias("why_this_priority"),
+        F.array_join("recommended_actions", "\n").alias("recommended_actions"),
+        F.array_join(F.transform("retrieved_sources", lambda s: s["file_name"]), "\n").alias("retrieved_sources"),
+        "safety_note", "message",
+    )
+
+
+def plan_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markdown documents of the plans; one document per plan is written as text."""
+    lh = lakehouse(spark, data_dir)
+    docs = remediation.plan_markdown(remediation_plans(spark, data_dir))
+    docs.select("request_id", "markdown").write.mode("overwrite").partitionBy("request_id").text(
+        lh.path("plans", "markdown")
+    )
+    return docs
+
+
+def evaluate_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness checks of every plan, also written as CSV."""
+    lh = lakehouse(spark, data_dir)
+    out = remediation.evaluate_plans(remediation_plans(spark, data_dir))
+    write_csv_report(out, lh.report_path("copilot_evaluation"), single_file=False)
+    return out
+
+
+def plan_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass counts and rate of the plan evaluation, also written as JSON."""
+    lh = lakehouse(spark, data_dir)
+    out = remediation.plan_evaluation_summary(remediation.evaluate_plans(remediation_plans(spark, data_dir)))
+    write_json_report(out, lh.report_path("copilot_eval_summary"))
+    return out
+
+
+def bulk_remediation_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan every prioritised vulnerability in one job; full plans are stored by urgency."""
+    lh = lakehouse(spark, data_dir)
+    plans = remediation.bulk_plans(lh.mart_vulnerability_priority(), lh.guidance_index(), lh.guidance_docs())
+    target = lh.path("plans", "bulk")
+    plans.write.mode("overwrite").option("ignoreNullFields", False).partitionBy("urgency").json(target)
+    stored = spark.read.schema(plans.schema).json(target)
+    return remediation.bulk_plan_summary(stored)

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators import gold, marts, silver, summaries
+from vulnlake.operators import gold, marts, retrieval, silver, summaries
 from vulnlake.operators.common import bounded_broadcast
 from vulnlake.sources.readers import read_input, read_table
 from vulnlake.sources.writers import write_table
@@ -243,3 +243,17 @@ class Lakehouse:
         return self._mart(
             "mart_cwe_risk_summary", lambda: marts.mart_cwe_risk_summary(self.stg_cwe_risk_summary())
         )
+
+    # ------------------------------------------------------------------ guidance index
+
+    def guidance_docs(self) -> DataFrame:
+        return self.input("guidance_docs")
+
+    def guidance_index(self) -> DataFrame:
+        """The term-weight index over the guides, built once and stored for every retrieval."""
+        return self._materialize(
+            "guidance_tfidf_index",
+            lambda: retrieval.tfidf_index(self.guidance_docs()),
+            ["file_name", "term", "tf", "df", "weight"],
+            None,
+        )
