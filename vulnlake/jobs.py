@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
-from vulnlake.operators import analyst, feeds, monitoring, quality, remediation, retrieval, summaries
-from vulnlake.plans import catalog, refresh
+from vulnlake.operators import analyst, feeds, ml, monitoring, quality, remediation, retrieval, summaries
+from vulnlake.plans import catalog, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.sources.writers import write_csv_report, write_json_report
 
@@ -407,3 +407,73 @@ def bulk_remediation_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     plans.write.mode("overwrite").option("ignoreNullFields", False).partitionBy("urgency").json(target)
     stored = spark.read.schema(plans.schema).json(target)
     return remediation.bulk_plan_summary(stored)
+
+
+# ---------------------------------------------------------------------------- priority classifier
+
+
+def _models(spark: SparkSession, data_dir: str) -> modeling.PriorityModelStore:
+    return modeling.PriorityModelStore(lakehouse(spark, data_dir))
+
+
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled examples of the classifier."""
+    return _models(spark, data_dir).examples()
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 75/25 split within each priority level."""
+    return _models(spark, data_dir).split()
+
+
+def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed inputs and the one-hot feature vector over the training vocabulary."""
+    store = _models(spark, data_dir)
+    return ml.encoded_features(store.examples(), store.split())
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.class_weights(_models(spark, data_dir).train_rows())
+
+
+def train_priority_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (once) and save the forest; one row describing the saved model."""
+    return _models(spark, data_dir).summary()
+
+
+def validate_prediction_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.validate_prediction_inputs(lakehouse(spark, data_dir).input("prediction_requests"))
+
+
+def predict_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted level and class probabilities for every valid prediction request."""
+    model = _models(spark, data_dir).load()
+    valid = validate_prediction_inputs(spark, data_dir).where("valid")
+    return ml.predict(model, valid).select("request_id", "predicted_level", "probabilities")
+
+
+def _formula_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.formula_predictions(training_set(spark, data_dir))
+
+
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics of the formula stand-in predictions over the labelled examples."""
+    return ml.model_metrics(_formula_predictions(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.classification_report(_formula_predictions(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.confusion_matrix(_formula_predictions(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of each encoded feature in the trained forest."""
+    return _models(spark, data_dir).feature_importance()
+
+
+def priority_model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reloaded model against the predictions made before saving, on the test split."""
+    return _models(spark, data_dir).reload_check()
