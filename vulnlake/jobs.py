@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
 from vulnlake.operators import analyst, feeds, ml, monitoring, quality, remediation, retrieval, summaries
-from vulnlake.plans import catalog, modeling, refresh
+from vulnlake.plans import catalog, incremental, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.sources.writers import write_csv_report, write_json_report
 
@@ -477,3 +477,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def priority_model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reloaded model against the predictions made before saving, on the test split."""
     return _models(spark, data_dir).reload_check()
+
+
+# ---------------------------------------------------------------------------- incremental upkeep
+
+
+def nvd_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver description table kept current by merging daily page increments."""
+    return incremental.nvd_incremental_upsert(lakehouse(spark, data_dir)).select("cve_id", "last_modified_datetime")
+
+
+def epss_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver score table kept current by merging daily score downloads."""
+    return incremental.epss_incremental_merge(lakehouse(spark, data_dir)).select(
+        "cve_id", "epss_date", "epss_score", "epss_percentile"
+    )
