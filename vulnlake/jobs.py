@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
 from vulnlake.operators import analyst, feeds, ml, monitoring, quality, remediation, retrieval, summaries
-from vulnlake.plans import catalog, incremental, modeling, refresh
+from vulnlake.plans import archive, catalog, incremental, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.sources.writers import write_csv_report, write_json_report
 
@@ -492,3 +492,13 @@ def epss_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.epss_incremental_merge(lakehouse(spark, data_dir)).select(
         "cve_id", "epss_date", "epss_score", "epss_percentile"
     )
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of rejected or flagged raw records by feed and reason; rejects are set aside."""
+    return archive.feed_quarantine(lakehouse(spark, data_dir))
+
+
+def feed_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated raw snapshots per feed, with the latest one kept as the current copy."""
+    return archive.feed_snapshot_archive(lakehouse(spark, data_dir))

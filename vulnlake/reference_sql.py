@@ -9,6 +9,7 @@ in DuckDB and compares them with the Spark jobs.
 from __future__ import annotations
 
 from vulnlake.operators import analyst, feeds, gold, marts, monitoring, silver, summaries
+from vulnlake.plans import archive
 
 # Step name -> (SQL, steps it reads). Raw tables are not listed.
 STEPS: dict[str, tuple[str, list[str]]] = {
@@ -55,6 +56,8 @@ STEPS: dict[str, tuple[str, list[str]]] = {
     "requests_by_status": (monitoring.REQUESTS_BY_STATUS_SQL, []),
     "request_traffic_windows": (monitoring.REQUEST_TRAFFIC_WINDOWS_SQL, []),
     "request_log_ingest": (monitoring.REQUEST_LOG_INGEST_SQL, []),
+    "feed_quarantine": (archive.FEED_QUARANTINE_SQL, []),
+    "feed_snapshot_archive": (archive.FEED_SNAPSHOT_ARCHIVE_SQL, []),
 }
 
 
