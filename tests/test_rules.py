@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
 from vulnlake.functions.parsing import parse_date, parse_decimal, parse_iso_timestamp
