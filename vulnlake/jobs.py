@@ -356,9 +356,11 @@ def remediation_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with lh._lock:
         if not lh.is_built("remediation_plans"):
-            build().write.mode("overwrite").option("ignoreNullFields", False).json(lh.path("plans", "requests"))
+            plans = build()
+            plans.write.mode("overwrite").option("ignoreNullFields", False).json(lh.path("plans", "requests"))
+            lh.schemas["remediation_plans"] = plans.schema
             lh._built.add("remediation_plans")
-    return spark.read.schema(build().schema).json(lh.path("plans", "requests"))
+    return spark.read.schema(lh.schemas["remediation_plans"]).json(lh.path("plans", "requests"))
 
 
 def remediation_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,7 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self._built: set[str] = set()
         self._lock = threading.RLock()
+        self.schemas: dict[str, object] = {}
 
     # ------------------------------------------------------------------ construction
 
