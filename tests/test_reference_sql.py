@@ -24,7 +24,7 @@ QUERIES = [
     "priority_distribution", "severity_distribution", "vendor_product_ranking", "cwe_ranking",
     "top_priority_table", "inspection_top_priorities", "endpoint_summary", "monitoring_summary",
     "requests_by_path", "requests_by_status", "request_traffic_windows", "request_log_ingest",
-    "feed_quarantine", "feed_snapshot_archive",
+    "feed_quarantine", "feed_snapshot_archive", "cve_id_validation", "response_urgency", "retrieval_queries",
 ]
 
 

@@ -25,3 +25,12 @@ def valid_cve_id(text: Column | str) -> Column:
 def normalized_cve_id(text: Column | str) -> Column:
     """The trimmed, upper-cased id when valid, else null."""
     return F.when(valid_cve_id(text), F.upper(trimmed(text)))
+
+
+# Reference SQL (DuckDB) of the id check over the plan_requests table.
+CVE_ID_VALIDATION_SQL = r"""
+WITH t AS (SELECT request_id, cve_id, regexp_replace(cve_id, '^\s+|\s+$', '', 'g') AS trimmed FROM plan_requests)
+SELECT request_id, cve_id, coalesce(regexp_matches(trimmed, '(?i)^CVE-[0-9]{4}-[0-9]+$'), false) AS is_valid,
+  CASE WHEN coalesce(regexp_matches(trimmed, '(?i)^CVE-[0-9]{4}-[0-9]+$'), false) THEN upper(trimmed) END AS normalized_id
+FROM t
+"""

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnlake.operators.common import bounded_broadcast
+
 # Maximal runs of two or more Unicode letters, digits or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -40,6 +42,9 @@ FALLBACK_QUERY_SUFFIX = " CWE remediation CVSS prioritisation vulnerability mana
 
 SCORE_PLACES = 9
 
+# Guide tables at or below this many rows are broadcast to the hit join.
+GUIDE_BROADCAST_MAX_ROWS = 1_000_000
+
 
 def tokens(text: Column, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> Column:
     """Lower-cased tokens of a text, stop words removed, in order (repeats kept)."""
@@ -139,7 +144,7 @@ def retrieve(queries: DataFrame, index: DataFrame, docs: DataFrame, top_k: int =
 def hits_by_query(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Each query's ranked hits as one array of at most ``top_k`` structs, with gating flags."""
     flags = docs.select("file_name", "requires_exploited", "requires_emergency")
-    gated = hits.join(F.broadcast(flags), "file_name", "left")
+    gated = hits.join(bounded_broadcast(flags, GUIDE_BROADCAST_MAX_ROWS), "file_name", "left")
     return gated.groupBy("query_text").agg(
         F.sort_array(F.collect_list(F.struct(
             "rank", "file_name", "score",
@@ -156,3 +161,21 @@ def keep_fitting(hits: Column, exploited: Column, emergency: Column, keep: int =
         lambda h: (~h["requires_exploited"] | exploited) & (~h["requires_emergency"] | emergency),
     )
     return F.slice(fitting, 1, keep)
+
+
+# ---------------------------------------------------------------------------- reference SQL (DuckDB)
+
+# Over a relation mart_vulnerability_priority.
+RETRIEVAL_QUERIES_SQL = r"""
+SELECT cve_id, concat_ws(' ', coalesce(cwe_id, ''), coalesce(cvss_base_severity, ''), coalesce(priority_level, ''),
+  coalesce(attack_vector, ''), 'vulnerability remediation prioritisation patch validation',
+  CASE cwe_id WHEN 'CWE-434' THEN 'unrestricted file upload dangerous file type remediation'
+    WHEN 'CWE-22' THEN 'path traversal file path validation remediation'
+    WHEN 'CWE-89' THEN 'sql injection parameterised queries remediation'
+    WHEN 'CWE-79' THEN 'cross site scripting output encoding remediation' END,
+  CASE WHEN is_known_exploited = 1 THEN 'CISA KEV known exploited urgent remediation'
+    ELSE 'standard vulnerability management scheduled remediation' END,
+  CASE WHEN is_known_exploited = 1 OR cvss_base_severity = 'CRITICAL' THEN 'emergency response isolation monitoring'
+    ELSE 'CVSS based prioritisation scheduled patching' END) AS query_text
+FROM mart_vulnerability_priority
+"""

@@ -8,7 +8,8 @@ in DuckDB and compares them with the Spark jobs.
 
 from __future__ import annotations
 
-from vulnlake.operators import analyst, feeds, gold, marts, monitoring, silver, summaries
+from vulnlake.functions import ids
+from vulnlake.operators import analyst, feeds, gold, marts, monitoring, remediation, retrieval, silver, summaries
 from vulnlake.plans import archive
 
 # Step name -> (SQL, steps it reads). Raw tables are not listed.
@@ -57,6 +58,9 @@ STEPS: dict[str, tuple[str, list[str]]] = {
     "request_traffic_windows": (monitoring.REQUEST_TRAFFIC_WINDOWS_SQL, []),
     "request_log_ingest": (monitoring.REQUEST_LOG_INGEST_SQL, []),
     "feed_quarantine": (archive.FEED_QUARANTINE_SQL, []),
+    "cve_id_validation": (ids.CVE_ID_VALIDATION_SQL, []),
+    "response_urgency": (remediation.RESPONSE_URGENCY_SQL, ["mart_vulnerability_priority"]),
+    "retrieval_queries": (retrieval.RETRIEVAL_QUERIES_SQL, ["mart_vulnerability_priority"]),
     "feed_snapshot_archive": (archive.FEED_SNAPSHOT_ARCHIVE_SQL, []),
 }
 
