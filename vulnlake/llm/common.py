@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
+class Known(dict):
+    """Remembers a result for each word; starts afresh when it holds a million."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, word: str):
+        if len(self) >= 1_000_000:
+            self.clear()
+        self[word] = made = self.make(word)
+        return made
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored Parquet table of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
