@@ -13,7 +13,8 @@ def test_suffix_array_and_common_prefixes():
     for _ in range(1500):
         kinds = rng.choice((1, 2, 3, 200))
         text = bytes(rng.randrange(kinds) for _ in range(rng.randrange(50)))
-        array = suffix_array(list(text))
+        array = suffix_array(text)
+        assert suffix_array(list(text)) == array
         assert array == sorted(range(len(text)), key=lambda i: text[i:])
         shared = common_prefixes(text, array)
         for a, b in zip(array, array[1:]):

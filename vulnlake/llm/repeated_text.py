@@ -21,7 +21,7 @@ from vulnlake.llm.common import read_table, stored
 from vulnlake.llm.suffix_array import common_prefixes, suffix_array
 
 WINDOW = 100
-ANCHOR = 24
+ANCHOR = 40
 #: Bytes of text that are hashed at once.
 HASH_AT_ONCE = 1 << 20
 #: Characters of text per group of anchors, which sets the number of owner tasks.
@@ -117,7 +117,7 @@ def _stretches(rows: pd.DataFrame, cutter: Stretches) -> tuple[np.ndarray, ...]:
 def shared_windows(texts: list[bytes], window: int) -> Iterator[tuple[int, int, int]]:
     """Text number, start and end of each span whose windows all occur in an earlier text or place."""
     data = b"".join(texts)
-    array = suffix_array(list(data))
+    array = suffix_array(data)
     shared = np.array(common_prefixes(data, array))
     order = np.array(array)
     ends = np.cumsum([len(t) for t in texts])
@@ -214,11 +214,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for doc_id, version, text, asked in rows.itertuples(index=False):
+            made: list[tuple] = []
+            for doc_id, version, text, asked in zip(rows["id"], rows["version"], rows["text"], rows["asked"]):
                 data = _encoded(text)
-                anchor, start, end = (np.concatenate([np.frombuffer(a[name], kind) for a in asked]) for name, kind in (("anchor", "<u8"), ("start", "<u4"), ("end", "<u4")))
-                yield pd.DataFrame({"shard": (anchor % np.uint64(owners * 4)).astype(np.int64), "anchor": anchor.view(np.int64), "id": doc_id, "version": version,
-                                    "start": start.astype(np.int64), "text": [data[a:b] for a, b in zip(start.tolist(), end.tolist())]})
+                anchor, start, end = (np.frombuffer(b"".join([a[name] for a in asked]), kind).tolist() for name, kind in (("anchor", "<i8"), ("start", "<u4"), ("end", "<u4")))
+                made += [(x % (owners * 4), x, doc_id, version, a, data[a:b]) for x, a, b in zip(anchor, start, end)]
+            yield pd.DataFrame(made, columns=["shard", "anchor", "id", "version", "start", "text"])
 
     def sort(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["anchor", "id", "version", "start"]).sort_values(["anchor", "id", "version", "start"], ignore_index=True)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Sequence
 
+import numpy as np
 
-def _classify(text: list[int]) -> bytearray:
-    """One for each suffix that is smaller than the next one; the last suffix is larger than the end."""
-    smaller = bytearray(len(text))
-    for i in range(len(text) - 2, -1, -1):
-        smaller[i] = text[i] < text[i + 1] or text[i] == text[i + 1] and smaller[i + 1]
-    return smaller
 
+def _classify(symbols: np.ndarray) -> np.ndarray:
+    """True for each suffix that is smaller than the next one; the last suffix is larger than the end."""
+    changes = np.append(np.flatnonzero(symbols[1:] != symbols[:-1]), len(symbols) - 1)
+    rises = np.append(symbols[changes[:-1]] < symbols[changes[:-1] + 1], False)
+    return np.repeat(rises, np.diff(changes, prepend=-1))  # in a run of equal symbols, what follows it decides
 
-def _induce(text: list[int], smaller: bytearray, tails: list[int], seeds: list[int]) -> list[int]:
+
+def _induce(text: Sequence[int], smaller: bytes, tails: list[int], seeds: list[int]) -> list[int]:
     """Order all suffixes from seeds that are in order, by two passes over the array.
 
     ``tails`` holds where the suffixes that start with each symbol end.
@@ -25,28 +26,28 @@ def _induce(text: list[int], smaller: bytearray, tails: list[int], seeds: list[i
         array[ends[text[i]]] = i
     heads = [0, *tails[:-1]]
     last = len(text) - 1  # nothing follows it, so it comes before all others with its symbol
-    array_at = heads[text[last]]
-    if array[array_at] >= 0:
-        raise AssertionError("the last suffix is never a seed")
-    array[array_at] = last
+    array[heads[text[last]]] = last
     heads[text[last]] += 1
     for i in array:
-        if i > 0 and not smaller[i - 1]:
-            symbol = text[i - 1]
-            array[heads[symbol]] = i - 1
-            heads[symbol] += 1
+        if i > 0:
+            i -= 1
+            if not smaller[i]:
+                symbol = text[i]
+                array[heads[symbol]] = i
+                heads[symbol] += 1
     ends = tails[:]
-    for at in range(len(array) - 1, -1, -1):
-        i = array[at]
-        if i > 0 and smaller[i - 1]:
-            symbol = text[i - 1]
-            ends[symbol] -= 1
-            array[ends[symbol]] = i - 1
+    for i in reversed(array):  # sees what the loop puts further down
+        if i > 0:
+            i -= 1
+            if smaller[i]:
+                symbol = text[i]
+                ends[symbol] = end = ends[symbol] - 1
+                array[end] = i
     return array
 
 
-def suffix_array(text: list[int], symbols: int = 256) -> list[int]:
-    """Starts of the suffixes of ``text`` in ascending order, in linear time.
+def suffix_array(text: Sequence[int]) -> list[int]:
+    """Starts of the suffixes of ``text`` (bytes or small numbers) in ascending order, in linear time.
 
     Suffixes are classed as smaller or larger than the one after them. The leftmost smaller ones
     of each run are sorted by the stretches between them: one induced pass orders and names the
@@ -54,25 +55,27 @@ def suffix_array(text: list[int], symbols: int = 256) -> list[int]:
     """
     if len(text) < 2:
         return list(range(len(text)))
-    smaller = _classify(text)
-    counts = [0] * symbols
-    for symbol in text:
-        counts[symbol] += 1
-    tails = list(accumulate(counts))
-    leftmost = [i for i in range(1, len(text)) if smaller[i] and not smaller[i - 1]]
+    symbols = np.frombuffer(text, np.uint8) if isinstance(text, bytes) else np.array(text)
+    marks = _classify(symbols)
+    smaller, tails = marks.tobytes(), np.cumsum(np.bincount(symbols)).tolist()
+    leftmost = (np.flatnonzero(marks[1:] & ~marks[:-1]) + 1).tolist()
     if len(leftmost) > 1:
-        follower = dict(zip(leftmost, [*leftmost[1:], len(text) - 1]))
-        names, name, before = {}, -1, None
+        ends = [0] * len(text)
+        for i, end in zip(leftmost, leftmost[1:]):
+            ends[i] = end + 1
+        ends[leftmost[-1]] = len(text) + 1  # longer than any slice, so that it equals no other stretch
+        names, name, before, size = ends[:], -1, None, 0
         for i in _induce(text, smaller, tails, leftmost):
-            if i in follower:
-                stretch = text[i:follower[i] + 1], follower[i] == len(text) - 1
-                name += stretch != before
-                names[i], before = name, stretch
+            if end := ends[i]:
+                stretch = text[i:end]
+                if stretch != before or size != end - i:
+                    name, before, size = name + 1, stretch, end - i
+                names[i] = name
+        short = [names[i] for i in leftmost]
         if name + 1 < len(leftmost):
-            order = suffix_array([names[i] for i in leftmost], name + 1)
-            leftmost = [leftmost[k] for k in order]
+            leftmost = [leftmost[k] for k in suffix_array(short)]
         else:
-            leftmost.sort(key=names.__getitem__)
+            leftmost = [i for _, i in sorted(zip(short, leftmost))]
     return _induce(text, smaller, tails, leftmost)
 
 
