@@ -184,7 +184,8 @@ def learn(docs: DataFrame) -> PairModel:
     texts = docs.select(F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.length("text")), F.count("*")).first()
     some = Counter(w for r in texts.limit(HOT_DOCS).toLocalIterator() for w in (r.text or "").encode("utf-8", "surrogatepass").lower().split())
-    hot = [START, *(_hash(w) for w, n in some.items() if n > HOT_SHARE * some.total())]  # fewer than 1 / HOT_SHARE
+    many = HOT_SHARE * some.total()
+    hot = [START, *(_hash(w) for w, n in some.items() if n > many)]  # fewer than 1 / HOT_SHARE
     model = PairModel(_shared_folder(docs.sparkSession), max(8, (size[0] or 0) // CHARS_PER_FILE), np.array(hot, np.uint64))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
