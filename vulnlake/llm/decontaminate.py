@@ -9,10 +9,12 @@ by one. All steps are DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.llm.common import read_table
+from vulnlake.llm.common import read_table, stored
 
 #: Positions marked 1 have to agree. Each mask reads five words. In trials either one met every
 #: stretch of 25 words with 5 of them replaced, evenly or at random, and of 13 words with 2.
@@ -27,17 +29,20 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(masks: tuple[str, ...]) -> Column:
-    """The hashes of all masks laid over ``words`` from position ``at``."""
-    return F.array_compact(F.array(*[
-        F.when(F.col("at") + len(mask) <= F.size("words"),
-               F.xxhash64(F.lit(k), *[F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"]))
-        for k, mask in enumerate(masks)]))
+def _placed(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """``id, at, seed``: the hash of each mask laid over ``words`` from each position.
 
+    Words become numbers first and each mask gets a branch of its own. Both keep the generated code
+    of a branch short enough for the JVM to compile.
+    """
+    numbers = rows.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("numbers"))
 
-def _placed(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    places = rows.select("*", F.posexplode("words").alias("at", "word"))
-    return places.select("id", "at", F.explode(_seeds(masks)).alias("seed"))
+    def laid(number: int, mask: str) -> DataFrame:
+        seed = F.xxhash64(F.lit(number), *[F.get("numbers", F.col("at") + i) for i, c in enumerate(mask) if c == "1"])
+        places = numbers.select("id", "numbers", F.posexplode("numbers").alias("at", "number"))
+        return places.where(F.col("at") + len(mask) <= F.size("numbers")).select("id", "at", seed.alias("seed"))
+
+    return reduce(DataFrame.union, [laid(k, mask) for k, mask in enumerate(masks)])
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, stretch: int = STRETCH,
@@ -50,16 +55,24 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
     later part is there). Null and empty texts, and items shorter than a mask, match nothing.
     Repeated rows count once. Other columns are ignored.
 
-    Spark broadcasts the item's seeds where they are small enough, and else sorts both sides.
-    Text isn't carried through that join: the few documents with a hit are read again.
+    Seeds and hits are written before they are joined, so that Spark knows their size: it
+    broadcasts them while they are small, and else sorts both sides. Text isn't carried through
+    the join of the seeds; the documents that have a hit are read again.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), _words("text").alias("words"))
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select("item_id", _words("text").alias("item")).distinct().withColumn("item_key", F.xxhash64("item_id", "item"))
     seeds = _placed(items.select(F.col("item_key").alias("id"), F.col("item").alias("words")), masks).select(
         F.col("id").alias("item_key"), F.col("at").alias("item_at"), "seed")
-    hits = _placed(texts, masks).join(seeds, "seed").select("id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    aligned = texts.join(hits.join(items, "item_key"), "id").withColumn(
-        "agree", F.transform("item", lambda w, k: F.coalesce((F.get("words", k + F.col("shift")) == w).cast("int"), F.lit(0))))
+    known = stored(seeds.select("seed").distinct(), "benchmark-seeds")
+    met = _placed(texts.select("id", _words("text").alias("words")), masks).join(known, "seed", "left_semi")
+    hits = met.join(seeds, "seed").select(
+        "id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    # The words beside the item are taken outside of any lambda, in which the text would be split for each word.
+    before = F.greatest(-F.col("shift"), F.lit(0))
+    beside = F.concat(F.array_repeat(F.lit(None).cast("string"), before), F.slice(
+        _words("text"), F.greatest(F.col("shift"), F.lit(0)) + 1, F.greatest(F.size("item") - before, F.lit(0))))
+    aligned = texts.join(stored(hits, "seed-hits"), "id").join(items, "item_key").withColumn(
+        "agree", F.zip_with("item", beside, lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0))))
     width = F.least(F.lit(stretch), F.size("item"))
     total = F.aggregate("agree", F.lit(0), lambda a, x: a + x)
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("item") - width + 1), lambda start: F.aggregate(
