@@ -16,6 +16,8 @@ from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
 from vulnlake.operators import analyst, feeds, ml, monitoring, quality, remediation, retrieval, summaries
 from vulnlake.plans import archive, catalog, incremental, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
+from vulnlake.sources.readers import path_exists
+from vulnlake.sources.schemas import API_REQUESTS_DDL
 from vulnlake.sources.writers import write_csv_report, write_json_report
 
 # Dashboard filter settings of the standard filtered view.
@@ -259,6 +261,9 @@ def risk_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access log; a service that has written none yet has an empty one."""
+    if not path_exists(spark, f"{data_dir.rstrip('/')}/api_requests.parquet"):
+        return spark.createDataFrame([], API_REQUESTS_DDL)
     return lakehouse(spark, data_dir).input("api_requests")
 
 

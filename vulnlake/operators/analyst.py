@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlake.functions.scoring import level_rank
-from vulnlake.operators.common import bounded_broadcast, check_limit, ranked_top
+from vulnlake.operators.common import check_limit, ranked_top
 
 UNKNOWN = "Unknown"
 
@@ -27,8 +27,6 @@ FILLED_COLUMNS = [
     "risk_score", "is_known_exploited", "cvss_base_severity",
 ]
 
-# Requests at or below this many rows are broadcast to the lookup join.
-LOOKUP_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def top_vulnerabilities(mart: DataFrame, limit: int = 20, priority_level: str | None = None) -> DataFrame:
@@ -43,7 +41,7 @@ def lookup_vulnerabilities(requests: DataFrame, mart: DataFrame) -> DataFrame:
     """Case-insensitive lookup of each requested id; ``found`` flags the matches.
 
     Ids are compared upper-cased and untrimmed; null and empty ids never match. The
-    request table is broadcast when small, so the mart is scanned once and not shuffled.
+    mart is first cut down to the requested ids, which Spark can broadcast while they are few.
     """
     req = requests.select(
         "request_id",
@@ -54,7 +52,8 @@ def lookup_vulnerabilities(requests: DataFrame, mart: DataFrame) -> DataFrame:
         F.upper("cve_id").alias("_key"),
         "cve_id", "vendor", "product_name", "risk_score", "priority_level", "is_known_exploited",
     )
-    matched = rows.join(bounded_broadcast(req, LOOKUP_BROADCAST_MAX_ROWS), "_key", "right")
+    asked = rows.join(req.select("_key").where("_key is not null").distinct(), "_key")
+    matched = req.join(asked, "_key", "left")
     return matched.select(
         "request_id",
         "requested_id",
@@ -214,7 +213,7 @@ def top_priority_table(filtered: DataFrame, priority: DataFrame, n: int = 50) ->
         n, order,
     )
     extra = priority.select("cve_id", "cvss_base_score", "epss_score", "published_date")
-    joined = extra.join(F.broadcast(top), "cve_id", "right")
+    joined = top.join(extra.join(F.broadcast(top.select("cve_id")), "cve_id"), "cve_id", "left")
     return joined.select(
         "rank", "cve_id", "vendor", "product_name", "cvss_base_score", "cvss_base_severity", "epss_score",
         "is_known_exploited", "risk_score", "priority_level", "attack_vector", "published_date",

@@ -1,4 +1,4 @@
-"""Small helpers shared by the operators: ranked top-k and size-checked broadcasts."""
+"""Small helpers shared by the operators: ranked top-k and limits."""
 
 from __future__ import annotations
 
@@ -27,14 +27,6 @@ def check_limit(limit: int, low: int = 1, high: int = 100) -> int:
     return limit
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Counting is one cheap pass over a small input (metadata only for stored Parquet);
-    beyond the bound the join is left to the planner, which shuffles both sides.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 def exact_mean_sql(column: str, places: int) -> str:
     """DuckDB text for an exact mean rounded half up: integer arithmetic on micro-units."""
     scale = 10 ** 12

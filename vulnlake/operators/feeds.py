@@ -25,14 +25,6 @@ def nvd_page_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def nvd_pages_union(*pages: DataFrame) -> DataFrame:
-    """Records of several page sets together, duplicates kept."""
-    out = pages[0]
-    for more in pages[1:]:
-        out = out.unionByName(more)
-    return nvd_page_records(out)
-
-
 def nvd_publication_window(silver_nvd: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days_back: int = 30) -> DataFrame:
     """Non-rejected vulnerabilities published in ``[as_of - days_back days, as_of]``.
 

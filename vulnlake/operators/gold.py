@@ -19,8 +19,6 @@ VULNERABILITY_PRIORITY_COLUMNS = [
 
 VULNERABILITY_PRIORITY_PARTITIONS = ["published_year", "published_month"]
 
-# Catalog tables at or below this many rows are broadcast to the join; larger ones shuffle.
-KEV_BROADCAST_MAX_ROWS = 2_000_000
 
 
 def latest_epss(silver_epss: DataFrame) -> DataFrame:
@@ -88,7 +86,7 @@ def vulnerability_priority(
     """The 33-column gold fact table: one scored row per described vulnerability.
 
     ``latest`` is the output of :func:`latest_epss`. Set ``broadcast_kev`` only after
-    checking the catalog's size (see :data:`KEV_BROADCAST_MAX_ROWS`); otherwise the
+    checking the catalog's size; otherwise the
     planner and adaptive execution choose the join strategy from table statistics.
     """
     joined = enrich_with_kev(enrich_with_epss(silver_nvd, latest), silver_kev, broadcast_kev)

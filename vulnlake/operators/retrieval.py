@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.operators.common import bounded_broadcast
 
 # Maximal runs of two or more Unicode letters, digits or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -42,8 +41,6 @@ FALLBACK_QUERY_SUFFIX = " CWE remediation CVSS prioritisation vulnerability mana
 
 SCORE_PLACES = 9
 
-# Guide tables at or below this many rows are broadcast to the hit join.
-GUIDE_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def tokens(text: Column, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> Column:
@@ -144,7 +141,7 @@ def retrieve(queries: DataFrame, index: DataFrame, docs: DataFrame, top_k: int =
 def hits_by_query(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Each query's ranked hits as one array of at most ``top_k`` structs, with gating flags."""
     flags = docs.select("file_name", "requires_exploited", "requires_emergency")
-    gated = hits.join(bounded_broadcast(flags, GUIDE_BROADCAST_MAX_ROWS), "file_name", "left")
+    gated = hits.join(flags, "file_name", "left")
     return gated.groupBy("query_text").agg(
         F.sort_array(F.collect_list(F.struct(
             "rank", "file_name", "score",

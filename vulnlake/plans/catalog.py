@@ -13,10 +13,10 @@ GOLD_NAMES = [
 
 
 def publish_analytics_tables(lh: Lakehouse, database: str | None = None) -> DataFrame:
-    """Register ``raw_*`` and ``stg_*`` views and save ``mart_*`` catalog tables.
+    """Register ``raw_*`` and ``stg_*`` views and ``mart_*`` catalog tables.
 
-    Views point at the stored gold tables, so they cost nothing to publish; marts are
-    written with ``saveAsTable`` in overwrite mode, replacing any older version. Returns
+    All of them point at stored tables, so they cost nothing to publish, and replace any
+    older version, in this session as in later ones. Returns
     one ``(name, kind, row_count)`` row per published name.
     """
     spark = lh.spark
@@ -29,8 +29,8 @@ def publish_analytics_tables(lh: Lakehouse, database: str | None = None) -> Data
         getattr(lh, f"stg_{gold_name}")().createOrReplaceTempView(f"stg_{gold_name}")
         published.append((f"stg_{gold_name}", "view"))
     for gold_name in GOLD_NAMES:
-        mart = getattr(lh, f"mart_{gold_name}")()
-        mart.write.mode("overwrite").format("parquet").saveAsTable(f"{prefix}mart_{gold_name}")
+        getattr(lh, f"mart_{gold_name}")()
+        lh.register(f"mart_{gold_name}", database)
         published.append((f"mart_{gold_name}", "table"))
     return published_counts(spark, published, prefix)
 

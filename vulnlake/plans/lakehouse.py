@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.operators import gold, marts, retrieval, silver, summaries
-from vulnlake.operators.common import bounded_broadcast
 from vulnlake.sources.readers import read_input, read_table
 from vulnlake.sources.writers import write_table
 
@@ -42,17 +41,6 @@ def work_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder; keep the cluster's if set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{work_root(spark)}/vulnlake/checkpoints"
-    sc.setCheckpointDir(folder)
-    return folder
-
-
 def _input_key(data_dir: str) -> str:
     normalized = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     return hashlib.sha1(normalized.rstrip("/").encode("utf-8")).hexdigest()[:16]
@@ -174,9 +162,7 @@ class Lakehouse:
         cols, parts = GOLD_TABLES["vulnerability_priority"]
 
         def build() -> DataFrame:
-            kev = self.silver_kev()
-            small_kev = bounded_broadcast(kev, gold.KEV_BROADCAST_MAX_ROWS)
-            return gold.vulnerability_priority(self.silver_nvd(), small_kev, self.latest_epss())
+            return gold.vulnerability_priority(self.silver_nvd(), self.silver_kev(), self.latest_epss())
 
         return self._materialize("vulnerability_priority", build, cols, parts)
 
@@ -220,8 +206,19 @@ class Lakehouse:
             if name not in self._built:
                 write_table(build(), self.table_path(name))
                 self._built.add(name)
+                self.register(name)
         return read_table(self.spark, self.table_path(name))
 
+    def register(self, name: str, database: str | None = None) -> None:
+        """Name a stored table in the catalog, in place of an older one.
+
+        The table is external: its files stay where the mart was written, so that a later
+        session, whose catalog may not know the table, can name it again.
+        """
+        qualified = f"{database}.{name}" if database else name
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.catalog.createTable(qualified, path=self.table_path(name), source="parquet")
+
     def mart_vulnerability_priority(self) -> DataFrame:
         return self._mart(
             "mart_vulnerability_priority",

@@ -45,11 +45,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """Like :func:`read_table`, but a missing table gives None."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
 # Bronze feeds as JSON Lines: declared record schemas, one per feed.
 BRONZE_SCHEMAS = {
     "kev": KEV_RECORD_DDL,

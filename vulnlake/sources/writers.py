@@ -27,22 +27,6 @@ def write_table(df: DataFrame, path: str, partition_columns: Sequence[str] | Non
     writer.parquet(path)
 
 
-def write_bronze(df: DataFrame, path: str, downloaded_at: str) -> None:
-    """Keep a dated raw snapshot and overwrite the current JSON Lines copy.
-
-    Snapshots go to ``<path>/snapshots/downloaded_at=<value>`` and are never removed;
-    ``<path>/current`` always holds the latest one.
-    """
-    snapshot = df.withColumn("downloaded_at", F.lit(downloaded_at))
-    (
-        snapshot.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("downloaded_at")
-        .json(f"{path}/snapshots")
-    )
-    df.write.mode("overwrite").json(f"{path}/current")
-
-
 def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write a result as delimited text with a header.
 
