@@ -16,9 +16,12 @@ from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
 from vulnlake.operators import analyst, feeds, ml, monitoring, quality, remediation, retrieval, summaries
 from vulnlake.plans import archive, catalog, incremental, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
-from vulnlake.sources.readers import path_exists
+from vulnlake.sources.readers import path_exists, stream_input
 from vulnlake.sources.schemas import API_REQUESTS_DDL
 from vulnlake.sources.writers import write_csv_report, write_json_report
+from vulnlake.streaming.epss_latest import run_latest_score_stream
+from vulnlake.streaming.rescore import RescoringJob
+from vulnlake.streaming.traffic import run_traffic_stream
 
 # Dashboard filter settings of the standard filtered view.
 DASHBOARD_LEVELS = ["Critical", "High", "Medium"]
@@ -509,3 +512,29 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated raw snapshots per feed, with the latest one kept as the current copy."""
     return archive.feed_snapshot_archive(lakehouse(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------- streams
+
+
+def request_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and mean latency per five minutes, brought up to date with the log files that have arrived."""
+    state = lakehouse(spark, data_dir).path("streams", "traffic")
+    windows = run_traffic_stream(stream_input(spark, data_dir, "api_requests"), f"{state}/checkpoint", f"{state}/windows")
+    return windows.drop("is_final")
+
+
+def epss_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vulnerability's newest score, brought up to date with the score files that have arrived."""
+    state = lakehouse(spark, data_dir).path("streams", "latest_scores")
+    return run_latest_score_stream(stream_input(spark, data_dir, "epss_scores"), f"{state}/checkpoint", f"{state}/current")
+
+
+def priority_rescore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores and levels, brought up to date with the score and catalog files that have arrived."""
+    lh = lakehouse(spark, data_dir)
+    job = RescoringJob(spark, lh.silver_nvd(), lh.path("streams", "rescoring"))
+    job.initial_load()
+    job.run_scores(stream_input(spark, data_dir, "epss_scores"))
+    job.run_catalog(stream_input(spark, data_dir, "kev_entries"))
+    return job.result()

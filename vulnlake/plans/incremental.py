@@ -4,52 +4,39 @@ Both merges keep, per key, the greatest row under a total order (newest modifica
 for descriptions; highest score, then percentile, for scores). Such a merge is
 associative, commutative and idempotent, so applying pending daily batches together in
 one commit gives the same table as applying them one by one in day order, and applying
-a batch again changes nothing. Applied days are recorded in the table's commit log, so a
-rerun after a stop skips them.
+a batch again changes nothing. Each commit records a digest of every day that it holds: a
+rerun skips those days, while a day that is new or has got more rows since is merged,
+however old it is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vulnlake.functions.parsing import utc_date
 from vulnlake.operators import silver
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.plans.versioned import VersionedTable
-from vulnlake.sources.readers import path_exists
 
-INITIAL_LOAD_BEFORE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+INITIAL_LOAD_BEFORE = dt.date(2025, 1, 1)
 
 NVD_ORDER = ["last_modified_datetime", "fetched_at", "request_id", "position"]
 NVD_STORED_COLUMNS = silver.SILVER_NVD_COLUMNS + ["fetched_at", "request_id", "position"]
 
 
-def _day_number(day: dt.date) -> int:
-    return int(day.strftime("%Y%m%d"))
+def _download_day() -> Column:
+    """The UTC day of download as text; rows without one form a batch of their own."""
+    return F.coalesce(utc_date("fetched_at").cast("string"), F.lit("undated"))
 
 
-def _applied_days(table: VersionedTable) -> set[dt.date]:
-    """Days recorded as applied by earlier commits (one small log file per commit)."""
-    log = f"{table.root}/_applied_days"
-    if not table.committed_versions() or not path_exists(table.spark, log):
-        return set()
-    return {r["day"] for r in table.spark.read.schema("day date").json(log).collect()}
-
-
-def _record_days(table: VersionedTable, days: list[dt.date], version: int) -> None:
-    rows = [(d,) for d in days]
-    table.spark.createDataFrame(rows, "day date").coalesce(1).write.mode("overwrite").json(
-        f"{table.root}/_applied_days/version={version:012d}"
-    )
-
-
-def _batch_days(df: DataFrame, ts_col: str) -> list[dt.date]:
-    """Distinct UTC days of download, in order (one small row per day)."""
-    rows = df.select(utc_date(ts_col).alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows if r["d"] is not None]
+def _pending_days(table: VersionedTable, feed: DataFrame, content: list[Column | str]) -> list[Row]:
+    """``batch, digest`` of the days whose ``content`` isn't in the table yet: one small row per day."""
+    days = feed.groupBy(_download_day().alias("batch")).agg(F.concat_ws(
+        ":", F.count("*").cast("string"), F.sum(F.xxhash64(*content).cast("decimal(38,0)")).cast("string")).alias("digest"))
+    return days.join(table.applied(), ["batch", "digest"], "left_anti").orderBy("batch").collect()
 
 
 def _nvd_rows(pages: DataFrame) -> DataFrame:
@@ -57,38 +44,39 @@ def _nvd_rows(pages: DataFrame) -> DataFrame:
     return silver.keep_greatest(flat, ["cve_id"], NVD_ORDER, NVD_STORED_COLUMNS)
 
 
-def nvd_incremental_upsert(lh: Lakehouse, initial_before: dt.datetime = INITIAL_LOAD_BEFORE) -> DataFrame:
-    """Initial load from pages fetched before ``initial_before``, then each later UTC day of
-    pages merged by ``cve_id``. Returns the current table's 26 silver columns."""
-    table = VersionedTable(lh.spark, lh.path("incremental", "silver_nvd"))
-    pages = lh.input("nvd_pages")
-    cutoff = F.lit(initial_before.strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
-    initial_version = 0
-    if not table.is_committed(initial_version):
-        table.commit(_nvd_rows(pages.where(F.col("fetched_at") < cutoff)), initial_version)
-    later = pages.where(F.col("fetched_at") >= cutoff)
-    applied = _applied_days(table)
-    pending = [d for d in _batch_days(later, "fetched_at") if d not in applied]
+def merge_pages(table: VersionedTable, pages: DataFrame, initial_before: dt.date = INITIAL_LOAD_BEFORE) -> DataFrame:
+    """Merge what is new in ``pages`` by ``cve_id``; returns the table's 26 silver columns.
+
+    Pages fetched before ``initial_before`` are committed first, as the initial load. A fetched
+    page doesn't change, so its identity and number of records stand for its content.
+    """
+    pending = _pending_days(table, pages, ["request_id", "fetched_at", "start_index", F.size("vulnerabilities")])
+    initial = [r for r in pending if r.batch < initial_before.isoformat()]
+    for days in (initial, [r for r in pending if r not in initial]):
+        if days:
+            batch = pages.where(_download_day().isin([r.batch for r in days]))
+            table.upsert(_nvd_rows(batch), ["cve_id"], NVD_ORDER, table.spark.createDataFrame(days, "batch string, digest string"))
+    current = table.latest()
+    return (_nvd_rows(pages) if current is None else current).select(*silver.SILVER_NVD_COLUMNS)
+
+
+def merge_scores(table: VersionedTable, scores: DataFrame) -> DataFrame:
+    """Merge what is new in ``scores`` by ``(cve_id, epss_date)``: a row replaces the stored one
+    only with a higher score, or an equal score and higher percentile."""
+    pending = _pending_days(table, scores, scores.columns)
     if pending:
-        days = F.array(*[F.lit(d) for d in pending])
-        batch = later.where(F.array_contains(days, utc_date("fetched_at")))
-        version = _day_number(pending[-1])
-        table.upsert(_nvd_rows(batch), ["cve_id"], version, prefer=NVD_ORDER)
-        _record_days(table, pending, version)
-    return table.latest().select(*silver.SILVER_NVD_COLUMNS)
+        batch = silver.silver_epss(scores.where(_download_day().isin([r.batch for r in pending])))
+        table.upsert(batch, ["cve_id", "epss_date"], ["epss_score", "epss_percentile"],
+                     table.spark.createDataFrame(pending, "batch string, digest string"))
+    current = table.latest()
+    return (silver.silver_epss(scores) if current is None else current).select(*silver.SILVER_EPSS_COLUMNS)
+
+
+def nvd_incremental_upsert(lh: Lakehouse) -> DataFrame:
+    """Bring the stored description table up to date with the fetched pages."""
+    return merge_pages(VersionedTable(lh.spark, lh.path("incremental", "silver_nvd")), lh.input("nvd_pages"))
 
 
 def epss_incremental_merge(lh: Lakehouse) -> DataFrame:
-    """Each UTC day of score downloads merged by (cve_id, epss_date): a row replaces the
-    stored one only with a higher score, or an equal score and higher percentile."""
-    table = VersionedTable(lh.spark, lh.path("incremental", "silver_epss"))
-    scores = lh.input("epss_scores")
-    applied = _applied_days(table)
-    pending = [d for d in _batch_days(scores, "fetched_at") if d not in applied]
-    if pending:
-        days = F.array(*[F.lit(d) for d in pending])
-        batch = silver.silver_epss(scores.where(F.array_contains(days, utc_date("fetched_at"))))
-        version = _day_number(pending[-1])
-        table.upsert(batch, ["cve_id", "epss_date"], version, prefer=["epss_score", "epss_percentile"])
-        _record_days(table, pending, version)
-    return table.latest().select(*silver.SILVER_EPSS_COLUMNS)
+    """Bring the stored score table up to date with the downloads."""
+    return merge_scores(VersionedTable(lh.spark, lh.path("incremental", "silver_epss")), lh.input("epss_scores"))

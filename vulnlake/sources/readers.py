@@ -30,6 +30,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Read one raw input table as a stream: a folder to which files are added, or a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
+    if status.isDirectory():
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

@@ -9,13 +9,13 @@ current-score table per micro-batch; the state lives in the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vulnlake.operators.silver import clean_epss
 from vulnlake.plans.versioned import VersionedTable
-from vulnlake.sources.schemas import EPSS_SCORES_DDL
 
 LATEST_COLUMNS = ["cve_id", "epss_date", "epss_score", "epss_percentile"]
 
@@ -31,38 +31,26 @@ def latest_scores(score_stream: DataFrame) -> DataFrame:
     )
 
 
-def score_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                 path_glob: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(StructType.fromDDL(EPSS_SCORES_DDL))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    return reader.parquet(source_dir)
-
+def run_latest_score_stream(score_stream: DataFrame, checkpoint_dir: str, table_dir: str,
+                            on_batch: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Process all score rows that have arrived; return the current-score table.
 
-def run_latest_score_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
-                            max_files_per_trigger: int | None = None, path_glob: str | None = None,
-                            on_batch=None) -> DataFrame:
-    """Process all available score files; return the current-score table."""
-    table = VersionedTable(spark, table_dir)
+    ``on_batch`` gets the changed ``cve_id`` of each micro-batch once the table holds them. A batch
+    that is repeated after a stop writes the same rows again.
+    """
+    table = VersionedTable(score_stream.sparkSession, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not table.is_committed(batch_id + 1):
-            table.upsert(batch.select(*LATEST_COLUMNS), ["cve_id"], batch_id + 1)
+        batch = batch.select(*LATEST_COLUMNS).persist()
+        table.upsert(batch, ["cve_id"])
         if on_batch is not None:
-            on_batch(batch.select("cve_id"), batch_id)
+            on_batch(batch.select("cve_id"))
+        batch.unpersist()
 
-    query = (
-        latest_scores(score_stream(spark, source_dir, max_files_per_trigger, path_glob))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    latest_scores(score_stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
+        upsert).trigger(availableNow=True).start().awaitTermination()
     latest = table.latest()
     if latest is None:
-        return spark.createDataFrame([], "cve_id string, epss_date date, epss_score double, epss_percentile double")
+        return score_stream.sparkSession.createDataFrame(
+            [], "cve_id string, epss_date date, epss_score double, epss_percentile double")
     return latest.select(*LATEST_COLUMNS)

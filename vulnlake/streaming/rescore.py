@@ -10,16 +10,12 @@ current tables, and upsert those rows into a versioned gold table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from vulnlake.operators import gold, silver
 from vulnlake.plans.versioned import VersionedTable
-from vulnlake.sources.schemas import KEV_ENTRIES_DDL
 from vulnlake.streaming.epss_latest import run_latest_score_stream
 
 RESCORED_COLUMNS = ["cve_id", "epss_percentile", "is_known_exploited", "risk_score", "priority_level"]
-_EPSS_VERSION_BASE = 1_000_000
-_KEV_VERSION_BASE = 2_000_000
 
 
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
@@ -47,50 +43,30 @@ class RescoringJob:
                                        + ["int", "int"])))
 
     def initial_load(self) -> None:
-        if not self.gold.is_committed(0):
-            scored = gold.vulnerability_priority(self.silver_nvd, self._current_kev(), self._current_epss())
-            self.gold.commit(scored, 0)
+        if self.gold.latest() is None:
+            self.gold.commit(gold.vulnerability_priority(self.silver_nvd, self._current_kev(), self._current_epss()))
 
-    def rescore(self, changed_ids: DataFrame, version: int) -> None:
-        if self.gold.is_committed(version):
-            return
+    def rescore(self, changed_ids: DataFrame) -> None:
         rows = self.silver_nvd.join(changed_ids.select("cve_id").distinct(), "cve_id", "left_semi")
-        scored = gold.vulnerability_priority(rows, self._current_kev(), self._current_epss())
-        self.gold.upsert(scored, ["cve_id"], version)
-
-    def run_scores(self, source_dir: str, max_files_per_trigger: int | None = None,
-                   path_glob: str | None = None) -> None:
-        run_latest_score_stream(
-            self.spark, source_dir, f"{self.root}/checkpoints/epss", f"{self.root}/current_epss",
-            max_files_per_trigger, path_glob,
-            on_batch=lambda ids, batch_id: self.rescore(ids, _EPSS_VERSION_BASE + batch_id),
-        )
+        self.gold.upsert(gold.vulnerability_priority(rows, self._current_kev(), self._current_epss()), ["cve_id"])
+
+    def run_scores(self, score_stream: DataFrame) -> None:
+        run_latest_score_stream(score_stream, f"{self.root}/checkpoints/epss", f"{self.root}/current_epss", self.rescore)
 
-    def run_catalog(self, source_dir: str, max_files_per_trigger: int | None = None,
-                    path_glob: str | None = None) -> None:
-        reader = self.spark.readStream.schema(StructType.fromDDL(KEV_ENTRIES_DDL))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if path_glob:
-            reader = reader.option("pathGlobFilter", path_glob)
+    def run_catalog(self, entry_stream: DataFrame) -> None:
         current = silver.keep_greatest(
-            silver.clean_kev(reader.parquet(source_dir)), ["cve_id"],
+            silver.clean_kev(entry_stream), ["cve_id"],
             ["date_added", "snapshot_at", *silver.SILVER_KEV_COLUMNS], silver.SILVER_KEV_COLUMNS,
         )
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            if not self.kev.is_committed(batch_id + 1):
-                self.kev.upsert(batch, ["cve_id"], batch_id + 1)
-            self.rescore(batch.select("cve_id"), _KEV_VERSION_BASE + batch_id)
-
-        query = (
-            current.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.root}/checkpoints/kev")
-            .foreachBatch(upsert).trigger(availableNow=True).start()
-        )
-        query.awaitTermination()
+            batch = batch.persist()
+            self.kev.upsert(batch, ["cve_id"])
+            self.rescore(batch)
+            batch.unpersist()
+
+        current.writeStream.outputMode("update").option("checkpointLocation", f"{self.root}/checkpoints/kev").foreachBatch(
+            upsert).trigger(availableNow=True).start().awaitTermination()
 
     def result(self) -> DataFrame:
         return self.gold.latest().select(*RESCORED_COLUMNS)
-
-

@@ -3,20 +3,18 @@
 Rows are placed in epoch-aligned tumbling windows by their parsed time. The watermark
 trails the newest time seen by the allowed lateness, so late rows within it are still
 counted and the state of older windows is dropped. Each micro-batch upserts the windows
-it changed into a versioned result table (``foreachBatch``, keyed by batch id), so a
-restart from the checkpoint neither loses nor double-counts rows; a window's row is final
-once the watermark has passed its end.
+it changed into a versioned result table; a batch repeated after a restart writes the same
+totals again, so that no row is lost or counted twice. ``is_final`` marks the windows that
+can no longer change, which is what a consumer that must not take back a figure reads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vulnlake.operators.monitoring import TRAFFIC_WINDOW, with_request_time
 from vulnlake.plans.versioned import VersionedTable
-from vulnlake.sources.schemas import API_REQUESTS_DDL
 
 ALLOWED_LATENESS = "3 hours"
 
@@ -37,31 +35,25 @@ def traffic_windows(log_stream: DataFrame, window: str = TRAFFIC_WINDOW,
     )
 
 
-def run_traffic_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, result_dir: str,
-                       max_files_per_trigger: int | None = None, path_glob: str | None = None) -> DataFrame:
-    """Process every log file available under ``source_dir`` and return the window table."""
-    reader = spark.readStream.schema(StructType.fromDDL(API_REQUESTS_DDL))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    table = VersionedTable(spark, result_dir)
+def run_traffic_stream(log_stream: DataFrame, checkpoint_dir: str, result_dir: str,
+                       lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """Process every log row that has arrived and return the window table with ``is_final``.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id + 1):
-            return
-        table.upsert(batch, ["window_start"], batch_id + 1)
+    A window is final once it ends ``lateness`` before the newest window, as no row that old is
+    counted any more.
+    """
+    table = VersionedTable(log_stream.sparkSession, result_dir)
 
-    query = (
-        traffic_windows(reader.parquet(source_dir)).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    latest = table.latest()
-    if latest is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
-                                         "request_count bigint, average_response_time_ms double")
-    return latest.select("window_start", "window_end", "request_count", "average_response_time_ms")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, ["window_start"])
+
+    traffic_windows(log_stream, lateness=lateness).writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint_dir).foreachBatch(upsert).trigger(availableNow=True).start().awaitTermination()
+    windows = table.latest()
+    if windows is None:
+        return log_stream.sparkSession.createDataFrame([], "window_start timestamp, window_end timestamp, "
+                                                       "request_count bigint, average_response_time_ms double, is_final boolean")
+    settled = windows.agg((F.max("window_start") - F.expr(f"interval {lateness}")).alias("settled"))
+    return windows.join(F.broadcast(settled)).select(  # one row
+        "window_start", "window_end", "request_count", "average_response_time_ms",
+        (F.col("window_end") <= F.col("settled")).alias("is_final"))
