@@ -9,6 +9,8 @@ write it under the session's work folder (see :mod:`vulnlake.plans.lakehouse`).
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -232,9 +234,13 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status totals of the quality report and the pass/stop verdict.
 
-    Use :func:`vulnlake.plans.refresh.enforce_quality_gate` to turn a stop into an error.
+    A stop is also signalled by a warning, which leaves the totals to the caller. Use
+    :func:`vulnlake.plans.refresh.enforce_quality_gate` to turn it into an error.
     """
-    return quality.quality_gate(gold_quality_report(spark, data_dir))
+    gate = quality.quality_gate(gold_quality_report(spark, data_dir))
+    if not gate.first()["passed"]:
+        warnings.warn("the quality gate stops the refresh", RuntimeWarning, stacklevel=2)
+    return gate
 
 
 def publish_analytics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
