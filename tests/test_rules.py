@@ -7,7 +7,7 @@ import pytest
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
 from vulnlake.functions.parsing import parse_date, parse_decimal, parse_iso_timestamp
 from vulnlake.functions.scoring import priority_level, risk_score
-from vulnlake.operators import ml, monitoring, remediation, silver
+from vulnlake.operators import gold, ml, monitoring, remediation, silver
 from vulnlake.sources.schemas import schema_of
 
 SCORE_CASES = [
@@ -157,3 +157,16 @@ def test_stratified_split_quota(spark, n_rows):
     else:
         assert {r["priority_level"]: r["count"] for r in tests} == {"High": 2, "Low": 10}
     assert sorted(split.collect()) == sorted(ml.stratified_split(df.repartition(3), 0.25, 42).collect())
+
+
+def test_ids_without_a_description_are_listed(spark):
+    nvd = spark.createDataFrame([("CVE-1",), ("CVE-2",)], "cve_id string")
+    kev = spark.createDataFrame(
+        [("CVE-1", "v", "p", "act"), ("cve-2", "w", "q", "patch"), ("CVE-3", "x", None, None)],
+        "cve_id string, vendor_project string, product string, required_action string",
+    ).selectExpr("*", "date'2025-01-02' AS date_added", "CAST(NULL AS date) AS due_date")
+    latest = spark.createDataFrame([("CVE-2", 0.1), ("CVE-3", 0.3), ("CVE-4", None)], "cve_id string, epss_score double").selectExpr(
+        "*", "0.5D AS epss_percentile", "date'2025-02-03' AS epss_date")
+    rows = gold.undescribed_vulnerabilities(nvd, kev, latest).collect()
+    got = {r.cve_id: (r.is_known_exploited, r.vendor, r.required_action, r.epss_score, r.epss_percentile) for r in rows}
+    assert len(rows) == 3 and got == {"cve-2": (1, "w", "patch", None, None), "CVE-3": (1, "x", None, 0.3, 0.5), "CVE-4": (0, None, None, None, 0.5)}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
-from vulnlake.operators import analyst, feeds, ml, monitoring, quality, remediation, retrieval, summaries
+from vulnlake.operators import analyst, feeds, gold, ml, monitoring, quality, remediation, retrieval, summaries
 from vulnlake.plans import archive, catalog, incremental, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.sources.readers import path_exists, stream_input
@@ -104,6 +104,12 @@ def cwe_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse(spark, data_dir).cwe_risk_summary()
 
 
+def undescribed_vulnerabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploited or scored vulnerabilities that the fact table lacks, since no description arrived."""
+    lh = lakehouse(spark, data_dir)
+    return gold.undescribed_vulnerabilities(lh.silver_nvd(), lh.silver_kev(), lh.latest_epss())
+
+
 def approx_vendor_cve_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct CVE counts per vendor."""
     return summaries.approx_vendor_cve_counts(lakehouse(spark, data_dir).vulnerability_priority())
@@ -403,7 +409,7 @@ def evaluate_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness checks of every plan, also written as CSV."""
     lh = lakehouse(spark, data_dir)
     out = remediation.evaluate_plans(remediation_plans(spark, data_dir))
-    write_csv_report(out, lh.report_path("copilot_evaluation"), single_file=False)
+    write_csv_report(out, lh.report_path("plan_evaluation"), single_file=False)
     return out
 
 
@@ -411,7 +417,7 @@ def plan_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass counts and rate of the plan evaluation, also written as JSON."""
     lh = lakehouse(spark, data_dir)
     out = remediation.plan_evaluation_summary(remediation.evaluate_plans(remediation_plans(spark, data_dir)))
-    write_json_report(out, lh.report_path("copilot_eval_summary"))
+    write_json_report(out, lh.report_path("plan_evaluation_summary"))
     return out
 
 
@@ -490,6 +496,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).feature_importance()
 
 
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each encoded feature moves the trained forest's probabilities, over all vulnerabilities."""
+    return _models(spark, data_dir).shap_importance()
+
+
 def priority_model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reloaded model against the predictions made before saving, on the test split."""
     return _models(spark, data_dir).reload_check()

@@ -134,3 +134,15 @@ SELECT cve_id, published_date, published_year, published_month, last_modified_da
   reference_count, affected_entry_count
 FROM scored
 """
+
+
+def undescribed_vulnerabilities(nvd: DataFrame, kev: DataFrame, latest: DataFrame) -> DataFrame:
+    """Ids of the catalog or the current scores that have no description, with what those feeds say.
+
+    Ids compare exactly as sent. Columns of a feed that lacks the id are null.
+    """
+    listed = kev.join(nvd, "cve_id", "left_anti").select(
+        "cve_id", F.lit(1).alias("is_known_exploited"), F.col("vendor_project").alias("vendor"), F.col("product").alias("product_name"),
+        "date_added", "due_date", "required_action")
+    scored = latest.join(nvd, "cve_id", "left_anti").select("cve_id", "epss_date", "epss_score", "epss_percentile")
+    return listed.join(scored, "cve_id", "full").withColumn("is_known_exploited", F.coalesce("is_known_exploited", F.lit(0)))
