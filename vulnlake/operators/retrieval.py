@@ -67,15 +67,15 @@ def tfidf_index(docs: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS)
     )
 
 
-def retrieval_query(mart: DataFrame) -> DataFrame:
-    """The search text of every vulnerability, from weakness, severity, level, vector and flags."""
+def contextual_query() -> Column:
+    """The search text of a vulnerability, from weakness, severity, level, vector and flags."""
     exploited = F.col("is_known_exploited") == 1
     emergency = exploited | (F.col("cvss_base_severity") == F.lit("CRITICAL"))
     weakness = None
     for cwe, text in WEAKNESS_QUERIES.items():
         weakness = (F.when(F.col("cwe_id") == F.lit(cwe), F.lit(text)) if weakness is None
                     else weakness.when(F.col("cwe_id") == F.lit(cwe), F.lit(text)))
-    text = F.concat_ws(
+    return F.concat_ws(
         " ",
         F.coalesce("cwe_id", F.lit("")),
         F.coalesce("cvss_base_severity", F.lit("")),
@@ -86,7 +86,11 @@ def retrieval_query(mart: DataFrame) -> DataFrame:
         F.when(exploited, F.lit(EXPLOITED_QUERY)).otherwise(F.lit(NOT_EXPLOITED_QUERY)),
         F.when(F.coalesce(emergency, F.lit(False)), F.lit(EMERGENCY_QUERY)).otherwise(F.lit(ROUTINE_QUERY)),
     )
-    return mart.select("cve_id", text.alias("query_text"))
+
+
+def retrieval_query(mart: DataFrame) -> DataFrame:
+    """The search text of every vulnerability."""
+    return mart.select("cve_id", contextual_query().alias("query_text"))
 
 
 def fallback_query(mart: DataFrame) -> Column:
