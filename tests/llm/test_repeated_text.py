@@ -57,6 +57,29 @@ def test_removal_equals_brute_force(spark, window):
         assert (r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans), bytes(r.kept)) == want[r.doc_id]
 
 
+def test_a_phrase_in_very_many_texts_is_not_sorted_at_once(spark, monkeypatch):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    short, long = letters(70), letters(130)
+    rows = [(k, letters(90) + (long if k % 3 else short) + letters(90)) for k in range(9000)]
+    sort = repeated_text.shared_windows
+
+    def limited(texts, window):
+        assert sum(map(len, texts)) < 500_000
+        return sort(texts, window)
+
+    monkeypatch.setattr(repeated_text, "shared_windows", limited)
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = plain_removal(rows, 100)
+    assert len(got) == len(rows) and all(bytes(r.kept) == want[r.doc_id][3] for r in got)
+
+
+@pytest.mark.parametrize("window", [100, 12])
+def test_halved_stretches_give_the_same_result(spark, monkeypatch, window):
+    monkeypatch.setattr(repeated_text, "COMMON", 3)
+    test_removal_equals_brute_force(spark, window)
+
+
 def test_missing_ids_come_last_and_empty_tables_work(spark):
     docs = spark.createDataFrame([(None, "q" * 30 + "r" * 100), (5, "r" * 100)], "doc_id long, text string")
     assert {r.doc_id: len(r.kept) for r in repeated_text.remove_repeats(docs).collect()} == {None: 30, 5: 100}

@@ -6,6 +6,11 @@ with the lowest hash. Equal windows have equal anchors, so all windows with one
 stretch, and only stretches with the same anchor can share a window. Stretches that are equal
 throughout are combined where they are read. The others are sorted in shards by a suffix array,
 whose common prefixes show the windows that they share.
+
+A common phrase gives one anchor to very many different stretches. Such a stretch is halved: windows
+that reach further ahead of the anchor go by the bytes that they all have there, the others by those
+behind it. Halves that are still common are halved again, at last into single windows, which are
+combined if they are equal. Equal windows always go the same way, so nothing is missed.
 """
 
 from __future__ import annotations
@@ -28,6 +33,9 @@ HASH_AT_ONCE = 1 << 20
 CHARS_PER_OWNER = 16_000_000
 #: Bytes of stretches that are sorted in one suffix array, unless one anchor has more.
 SHARD_BYTES = 1 << 16
+#: Different stretches from which on an anchor is common, and the part of the text in which they are counted.
+COMMON = 2000
+SAMPLE_CHARS, SAMPLE_SHARE = 5_000_000, 0.002
 
 _BASE = 0x9E3779B97F4A7C15
 _ROWS = "owner int, docs binary, anchor binary, content binary, doc binary, start binary, size binary"
@@ -45,10 +53,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 class Stretches:
-    """Cuts texts into stretches of windows with one anchor."""
+    """Cuts texts into stretches of windows with one anchor, and those with a common anchor further."""
 
-    def __init__(self, window: int = WINDOW):
+    def __init__(self, window: int = WINDOW, common: np.ndarray | None = None):
         self.window, self.anchor = window, min(ANCHOR, window)
+        self.common = np.zeros(0, np.uint64) if common is None else common
         self.bytes = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
         self._grow(HASH_AT_ONCE * 2)
 
@@ -82,10 +91,34 @@ class Stretches:
         new = np.append(True, lowest[1:] != lowest[:-1])
         first = np.flatnonzero(within & (new | ~np.append(False, within[:-1])))
         last = np.flatnonzero(within & (np.append(new[1:], True) | ~np.append(within[1:], False)))
-        text = np.searchsorted(ends, first, "right")
         spot = np.int64(0xFFFFFFFF) - (lowest[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first, last, anchor = self._halve(sums, first, last, spot, hashes[spot])
+        text = np.searchsorted(ends, first, "right")
         content = _mix((sums[last + window] - sums[first]) * self.down[first] + (last - first).astype(np.uint64))
-        return text, first - (ends - [len(t) for t in texts])[text], last - first + window, hashes[spot], content
+        return text, first - (ends - [len(t) for t in texts])[text], last - first + window, anchor, content
+
+    def _halve(self, sums: np.ndarray, first: np.ndarray, last: np.ndarray, spot: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+        """First and last window and anchor of each stretch, with no common anchor left except for single windows."""
+        if not len(self.common):
+            return first, last, anchor
+        done = []
+        # Windows start at least ``low`` and at most ``high`` bytes ahead of the anchor's run.
+        low, high = np.zeros(len(first), np.int64), np.full(len(first), self.window - self.anchor)
+        while len(first):
+            split = np.isin(anchor, self.common) & (low < high)
+            done.append((first[~split], last[~split], anchor[~split]))
+            first, last, spot, low, high = (v[split] for v in (first, last, spot, low, high))
+            middle = (low + high) // 2
+            first, last = np.concatenate([np.maximum(first, spot - middle), first]), np.concatenate([last, np.minimum(last, spot - middle - 1)])
+            low, high, spot = np.concatenate([low, middle + 1]), np.concatenate([middle, high]), np.tile(spot, 2)
+            some = first <= last
+            first, last, spot, low, high = (v[some] for v in (first, last, spot, low, high))
+            # All windows of a half hold these bytes.
+            begin, end = spot - low, spot - high + self.window
+            anchor = _mix((sums[end] - sums[begin]) * self.down[begin] + low.astype(np.uint64))
+        first, last, anchor = (np.concatenate(column) for column in zip(*done))
+        order = np.argsort(first)
+        return first[order], last[order], anchor[order]
 
 
 def _groups(*columns: np.ndarray) -> np.ndarray:
@@ -151,6 +184,28 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
 
 
+def common_anchors(keyed: DataFrame, window: int, chars: int) -> np.ndarray:
+    """Anchors that too many different stretches share, and those of their halves, judged by a random part of the texts.
+
+    What is found only decides how stretches are cut, never the result.
+    """
+    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_CHARS / max(chars, 1)))
+    part = stored(keyed.select("id", "version", "text").sample(share, 7), "anchor-sample")
+    common = np.zeros(0, np.uint64)
+    while True:
+        def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            cutter = Stretches(window, common)
+            for rows in batches:
+                anchor, content = _stretches(rows, cutter)[4:] if len(rows) else (np.zeros(0, np.uint64),) * 2
+                yield pd.DataFrame({"anchor": anchor.view(np.int64), "content": content.view(np.int64)})
+
+        often = part.mapInPandas(kinds, "anchor long, content long").distinct().groupBy("anchor").count().where(F.col("count") >= max(3, COMMON * share))
+        found = np.setdiff1d(np.array([r.anchor for r in often.select("anchor").collect()], np.int64).view(np.uint64), common)
+        if not len(found):
+            return common
+        common = np.union1d(common, found)
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Spans of text that are covered by ``window`` bytes which also start earlier.
 
@@ -158,10 +213,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows for one. Spans may overlap.
     """
     keyed = _keyed(docs)
-    owners = max(8, (keyed.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_OWNER)
+    chars = keyed.agg(F.sum(F.length("text"))).first()[0] or 0
+    owners = max(8, chars // CHARS_PER_OWNER)
+    common = common_anchors(keyed, window, chars)
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cutter = Stretches(window)
+        cutter = Stretches(window, common)
         for rows in batches:
             docs, doc, start, size, anchor, content = _stretches(rows, cutter)
             if not len(doc):
