@@ -30,6 +30,16 @@ def test_removes_what_a_site_repeats(spark):
     assert got[31].startswith("Home\nAbout us\nOnly one page") and (got[40], got[41], got[42]) == ("", "", "y")
 
 
+def test_copies_of_an_article_keep_their_parts(spark):
+    box = "<div><ul><li>Home<li>About</ul></div>"
+    article = "<ul><li>One point.<li>Another.</ul><div><p>Half of the text.</p></div><div><p>Half of the text.</p></div>"
+    rows = [(k, f"http://a.example.org/p?ref={k}", f"{box}<article>{article}</article>" if k % 2 else box + article) for k in range(20)]
+    rows += [(k, f"http://a.example.org/{k}", f"{box}<p>Article number {k} speaks at some length.") for k in range(20, 30)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[k] for k in range(20)} == {"One point.\nAnother.\nHalf of the text.\nHalf of the text."}
+    assert got[25] == "Article number 25 speaks at some length."
+
+
 def test_canonical_urls(spark):
     urls = [("HTTP://www.Example.org:80/a/?b=2&utm_source=x&a=1#top", "example.org/a?a=1&b=2"), ("https://example.org/", "example.org"),
             ("example.org/A?ref=1", "example.org/A"), ("", ""), (None, None)]

@@ -1,8 +1,8 @@
 """Main text of web pages, with the templates of each site removed.
 
 A site repeats its menus, boxes and notices on many pages. Each element's subtree is hashed,
-Spark counts per host how many pages hold it, and subtrees that recur are deleted before
-the text is taken. Elements that HTML itself marks as no part of the article go as well.
+Spark counts per host how many different articles it stands beside, and subtrees that recur are
+deleted before the text is taken. Copies of one article count once, so its own parts stay. Elements that HTML itself marks as no part of the article go as well.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.llm.common import read_table, stored
 
-#: A subtree belongs to the template if it is on this many pages of its host and this share of them.
+#: A subtree belongs to the template if it is on pages with this many different articles of its host and this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.02
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
@@ -42,6 +42,10 @@ _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt
          "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "surrogatepass")), "big", signed=True)
+
+
 @dataclass
 class _Open:
     tag: str
@@ -66,6 +70,11 @@ class Page:
         total = sum(len(text) for text, _, _ in self.blocks)
         return {h for h, n in zip(self.hashes, self.sizes) if 2 * n <= total}
 
+    def article(self) -> int:
+        """Hash of the blocks that are most surely in the article, equal for copies of a page."""
+        surest = max((b[2] for b in self.blocks), default=0)
+        return _hash("\n".join(text for text, _, sure in self.blocks if sure == surest))
+
     def text(self, template: set[int]) -> str:
         """The article's blocks, one per line, without the site's template."""
         gone = self.template_candidates() & template
@@ -96,7 +105,7 @@ def parse(html: str | None) -> Page:
                 flush()
             stack.pop()
             if len(top.within) > len(stack[-1].within):
-                page.hashes[top.within[-1]] = int.from_bytes(xxhash.xxh64_digest(html[top.start:end].encode("utf-8", "surrogatepass")), "big", signed=True)
+                page.hashes[top.within[-1]] = _hash(html[top.start:end])
 
     at = 0
     while found := _TAG.search(html, at):
@@ -160,10 +169,11 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            made = [(host, h) for host, html in zip(rows["host"], rows["html"]) for h in [None, *parse(html).template_candidates()]]
-            yield pd.DataFrame({"host": [a for a, _ in made], "subtree": pd.array([b for _, b in made], "Int64")})
+            read = [(host, parse(html)) for host, html in zip(rows["host"], rows["html"])]
+            made = [(host, page.article(), h) for host, page in read for h in [None, *page.template_candidates()]]
+            yield pd.DataFrame({"host": [a for a, _, _ in made], "article": [b for _, b, _ in made], "subtree": pd.array([c for _, _, c in made], "Int64")})
 
-    counts = pages.select(_host("url").alias("host"), F.col("html").cast("string")).mapInPandas(subtrees, "host string, subtree long").groupBy(
+    counts = pages.select(_host("url").alias("host"), F.col("html").cast("string")).mapInPandas(subtrees, "host string, article long, subtree long").distinct().groupBy(
         "host", "subtree").agg(F.count("*").alias("n"))
     # Hosts without anything that recurs are left out.
     often = counts.where(F.col("subtree").isNotNull() & (F.col("n") >= LEAST_PAGES))
