@@ -40,6 +40,13 @@ def test_copies_of_an_article_keep_their_parts(spark):
     assert got[25] == "Article number 25 speaks at some length."
 
 
+def test_removes_a_box_that_few_pages_of_a_large_site_have(spark):
+    box = "<div><ul><li>Spring offers<li>Opening hours</ul></div>"
+    rows = [(k, f"http://a.example.org/{k}", f"{box if k < 6 else ''}<p>Article number {k} speaks at some length, and then goes on.") for k in range(1000)]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text) for r in got} == {(k, f"Article number {k} speaks at some length, and then goes on.") for k in range(1000)}
+
+
 def test_canonical_urls(spark):
     urls = [("HTTP://www.Example.org:80/a/?b=2&utm_source=x&a=1#top", "example.org/a?a=1&b=2"), ("https://example.org/", "example.org"),
             ("example.org/A?ref=1", "example.org/A"), ("", ""), (None, None)]

@@ -7,6 +7,7 @@ deleted before the text is taken. Copies of one article count once, so its own p
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from vulnlake.llm.common import read_table, stored
 
-#: A subtree belongs to the template if it is on pages with this many different articles of its host and this share of them.
-LEAST_PAGES, LEAST_SHARE = 5, 0.02
+#: A subtree belongs to the template if it is on pages with this many different articles of its host.
+LEAST_PAGES = 5
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
@@ -162,23 +163,12 @@ def _host(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(F.col(url).cast("string"), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host of ``pages`` (``url, html``): ``host, template`` (subtree hashes).
+def site_templates(inside: DataFrame) -> DataFrame:
+    """The subtrees (``host, subtree``) that stand beside enough different articles of their host.
 
-    A host's list is short whatever its number of pages, since each entry is on a share of them.
+    ``inside`` has a row ``host, article, subtree`` for each subtree of each page.
     """
-    def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            read = [(host, parse(html)) for host, html in zip(rows["host"], rows["html"])]
-            made = [(host, page.article(), h) for host, page in read for h in [None, *page.template_candidates()]]
-            yield pd.DataFrame({"host": [a for a, _, _ in made], "article": [b for _, b, _ in made], "subtree": pd.array([c for _, _, c in made], "Int64")})
-
-    counts = pages.select(_host("url").alias("host"), F.col("html").cast("string")).mapInPandas(subtrees, "host string, article long, subtree long").distinct().groupBy(
-        "host", "subtree").agg(F.count("*").alias("n"))
-    # Hosts without anything that recurs are left out.
-    often = counts.where(F.col("subtree").isNotNull() & (F.col("n") >= LEAST_PAGES))
-    sizes = counts.where("subtree is null").select("host", F.col("n").alias("pages"))
-    return often.join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    return inside.select("host", "subtree", "article").distinct().groupBy("host", "subtree").count().where(F.col("count") >= LEAST_PAGES).drop("count")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -189,17 +179,31 @@ def main_text(pages: DataFrame) -> DataFrame:
     counts. A null or empty page, or one without an article's text, gives an empty text. Paragraphs
     that articles share are kept; only the containers around text can be template. Pages without
     a readable host share one template. Repeated rows are each returned; other columns are ignored.
+
+    Pages are parsed once and stored. Each page is then joined with those of its own subtrees that are
+    template, so a site's template can have any length.
     """
-    # Written first, so that Spark knows the templates' size when it plans the join.
-    templates = stored(site_templates(pages), "site-templates")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), _host("url").alias("host"))
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), F.col("url").cast("string"),
+                        F.col("html").cast("string"), _host("url").alias("host"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            made = [parse(html) for html in batch["html"]]
+            yield batch.drop(columns="html").assign(article=[page.article() for page in made], subtrees=[list(page.template_candidates()) for page in made],
+                                                    page=[pickle.dumps(page) for page in made])
+
+    parsed = stored(rows.mapInPandas(read, "row long, page_id long, url string, host string, article long, subtrees array<long>, page binary"), "parsed-pages")
+    inside = parsed.select("row", "host", "article", F.explode("subtrees").alias("subtree"))
+    # Written first, so that Spark knows their size when it plans the joins.
+    templates = stored(site_templates(inside), "site-templates")
+    gone = stored(inside.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("template")), "page-templates")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [parse(html).text(set() if gone is None else set(gone)) for html, gone in zip(batch["html"], batch["template"])]
+            texts = [pickle.loads(page).text(set() if gone is None else set(gone)) for page, gone in zip(batch["page"], batch["template"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInPandas(
+    return parsed.join(gone, "row", "left").select("page_id", "url", "page", "template").mapInPandas(
         extract, "page_id long, url string, text string")
 
 
