@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -35,6 +36,22 @@ def test_finds_items_with_replaced_words_and_leaves_others(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {i for i, _, want in rows if not want}
 
 
+def test_finds_short_items_whichever_words_are_replaced(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("aeioulmnrst", k=6))
+    items = {n: [word() for _ in range(n)] for n in (5, 8, 10, 15)}
+    rows = [(n, " ".join([word(), *(word() if k in gone else w for k, w in enumerate(item)), word()]))
+            for n, item in items.items() for gone in [(), *combinations(range(n), n // 5)]]
+    # Random characters, made up for the test.
+    han = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n))
+    items[20], items[6] = [han(20)], [han(6)]
+    rows += [(20, han(30) + items[20][0][:9] + han(2) + items[20][0][11:] + han(30)), (6, han(8) + items[6][0] + han(8)), (0, han(500))]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.leaked_passages(docs, bench).collect()}
+    assert found == {(k, n) for k, (n, _) in enumerate(rows) if n}
+
+
 def made_up_texts():
     rng = random.Random(4)
     letters = "abcdethnins'stßéÉΣ 's12 ́!?-. \x1c\n漢字😀"

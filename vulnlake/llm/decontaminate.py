@@ -16,17 +16,24 @@ from pyspark.sql import functions as F
 
 from vulnlake.llm.common import read_table, stored
 
-#: Positions marked 1 have to agree. Each mask reads five words. In trials either one met every
-#: stretch of 25 words with 5 of them replaced, evenly or at random, and of 13 words with 2.
-MASKS = ("11010011", "11001011")
+#: Positions marked 1 have to agree. Of 12 to 25 words a fifth can be replaced, whichever they are: one of the masks
+#: still fits somewhere.
+MASKS = ("11111", "1100111")
+#: Masks for items with fewer words than ``SHORT``. Some five neighbours have at most one word replaced, and these meet them.
+SHORT_MASKS, SHORT, LEAST_WORDS = ("1111", "10111", "11011", "11101"), 12, 5
 #: Words compared at a time; a shorter item is compared as a whole.
 STRETCH = 25
 #: Share of the compared words that must agree.
 SIMILARITY = 0.8
 
 
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+
+
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), _UNSPACED, " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def _placed(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
@@ -37,22 +44,22 @@ def _placed(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """
     numbers = rows.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("numbers"))
 
-    def laid(number: int, mask: str) -> DataFrame:
-        seed = F.xxhash64(F.lit(number), *[F.get("numbers", F.col("at") + i) for i, c in enumerate(mask) if c == "1"])
+    def laid(mask: str) -> DataFrame:
+        seed = F.xxhash64(F.lit(mask), *[F.get("numbers", F.col("at") + i) for i, c in enumerate(mask) if c == "1"])
         places = numbers.select("id", "numbers", F.posexplode("numbers").alias("at", "number"))
         return places.where(F.col("at") + len(mask) <= F.size("numbers")).select("id", "at", seed.alias("seed"))
 
-    return reduce(DataFrame.union, [laid(k, mask) for k, mask in enumerate(masks)])
+    return reduce(DataFrame.union, [laid(mask) for mask in masks])
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, stretch: int = STRETCH,
                     similarity: float = SIMILARITY) -> DataFrame:
     """Find the passages of ``benchmark`` (``item_id, text``) in ``docs`` (``doc_id, text``).
 
-    Words are runs of letters and digits in lower case. Returns one row per document and item:
+    Words are runs of letters and digits in lower case; in scripts without spaces, each character is one. Returns one row per document and item:
     ``doc_id, item_id``, ``matched`` (most words of the item that agree at one alignment) and
     ``first_word`` (where the item's first word falls in the document; negative if only its
-    later part is there). Null and empty texts, and items shorter than a mask, match nothing.
+    later part is there). Null and empty texts, and items of fewer than five words, match nothing.
     Repeated rows count once. Other columns are ignored.
 
     Seeds and hits are written before they are joined, so that Spark knows their size: it
@@ -61,7 +68,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select("item_id", _words("text").alias("item")).distinct().withColumn("item_key", F.xxhash64("item_id", "item"))
-    seeds = _placed(items.select(F.col("item_key").alias("id"), F.col("item").alias("words")), masks).select(
+    keyed = items.select(F.col("item_key").alias("id"), F.col("item").alias("words"))
+    short = keyed.where(F.size("words").between(LEAST_WORDS, SHORT - 1))
+    placed = _placed(keyed.where(F.size("words") >= SHORT), masks)
+    if not short.isEmpty():  # else no text could meet their masks
+        placed, masks = placed.union(_placed(short, SHORT_MASKS)), (*masks, *SHORT_MASKS)
+    seeds = placed.select(
         F.col("id").alias("item_key"), F.col("at").alias("item_at"), "seed")
     known = stored(seeds.select("seed").distinct(), "benchmark-seeds")
     met = _placed(texts.select("id", _words("text").alias("words")), masks).join(known, "seed", "left_semi")
