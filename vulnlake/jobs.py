@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
-from vulnlake.operators import analyst, feeds, gold, ml, monitoring, quality, remediation, retrieval, summaries
+from vulnlake.operators import analyst, feeds, gold, history, ml, monitoring, quality, remediation, retrieval, summaries
 from vulnlake.plans import archive, catalog, incremental, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.sources.readers import path_exists, stream_input
@@ -110,6 +110,18 @@ def undescribed_vulnerabilities(spark: SparkSession, data_dir: str) -> DataFrame
     return gold.undescribed_vulnerabilities(lh.silver_nvd(), lh.silver_kev(), lh.latest_epss())
 
 
+def priority_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vulnerability's priority level changed over time."""
+    lh = lakehouse(spark, data_dir)
+    return history.priority_history(lh.silver_nvd(), lh.silver_epss(), lh.input("kev_entries"))
+
+
+def priority_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vulnerabilities of each level became known as exploited in the month that followed."""
+    lh = lakehouse(spark, data_dir)
+    return history.priority_backtest(lh.silver_nvd(), lh.silver_epss(), lh.input("kev_entries"))
+
+
 def approx_vendor_cve_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct CVE counts per vendor."""
     return summaries.approx_vendor_cve_counts(lakehouse(spark, data_dir).vulnerability_priority())

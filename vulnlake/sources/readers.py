@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from vulnlake.sources.schemas import (
     API_REQUESTS_DDL,
-    EPSS_RECORD_DDL,
-    KEV_RECORD_DDL,
+    EPSS_SCORES_DDL,
+    KEV_ENTRIES_DDL,
     CVE_RECORD_DDL,
     GUIDANCE_DOCS_DDL,
     schema_of,
@@ -55,10 +55,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Bronze feeds as JSON Lines: declared record schemas, one per feed.
+# Bronze feeds as JSON Lines: declared record schemas, one per feed. Fields that a file lacks are null.
 BRONZE_SCHEMAS = {
-    "kev": KEV_RECORD_DDL,
-    "epss": EPSS_RECORD_DDL,
+    "kev": KEV_ENTRIES_DDL,
+    "epss": EPSS_SCORES_DDL,
     "nvd": CVE_RECORD_DDL,
 }
 
@@ -86,11 +86,17 @@ def read_feed_snapshot(spark: SparkSession, path: str, field: str, record_ddl: s
 
 
 def read_request_log(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the six-column CSV access log with a header; a missing log gives no rows."""
+    """Scan the six-column CSV access log with a header; a missing log gives no rows.
+
+    Values may hold quotes (doubled), commas, line breaks and outer spaces. Such a file can't be
+    cut between tasks, so a large log should come as a folder of files. Empty text is null. Where lines end in
+    ``\\r\\n``, line breaks inside values become ``\\n``.
+    """
     schema = StructType.fromDDL(API_REQUESTS_DDL)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    log = spark.read.schema(schema).options(header=True, multiLine=True, quote='"', escape='"').csv(path)
+    return log.select(*[F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == StringType() else f.name for f in schema])
 
 
 def read_knowledge_base(spark: SparkSession, directory: str) -> DataFrame:
@@ -98,17 +104,16 @@ def read_knowledge_base(spark: SparkSession, directory: str) -> DataFrame:
 
     Plain Markdown files carry no gating flags, so both are false. No files is an error.
     """
-    docs = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", "*.md")
-        .text(directory)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("value").alias("content"),
-            F.lit(False).alias("requires_exploited"),
-            F.lit(False).alias("requires_emergency"),
-        )
+    docs = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(directory).select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.decode("content", "UTF-8").alias("content"),
     )
+    # Spark's scans leave out files without content, so these come from the folder's listing.
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(directory, "*.md")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    empty = [(file.getPath().getName(), "") for file in files or [] if file.getLen() == 0]
+    docs = docs.union(spark.createDataFrame(empty, docs.schema)).select(
+        "*", F.lit(False).alias("requires_exploited"), F.lit(False).alias("requires_emergency"))
     if docs.isEmpty():
         raise FileNotFoundError(f"no Markdown guides in {directory}")
     return docs.to(StructType.fromDDL(GUIDANCE_DOCS_DDL))
