@@ -17,6 +17,17 @@ def test_reads_broken_markup():
     assert text("<p title='a > b'>x < y</p></div></p>z<style>p{}</style>") == "x < y\nz"
 
 
+def test_names_that_only_mention_other_parts_keep_the_article():
+    kept = ["<div class='content has-sidebar'><p>Text</p></div>", "<article class='post comments-open'><p>Text</p></article>",
+            "<article id='how-search-works'><p>Text</p></article>", "<div class='widget'><div><article><p>Text</p></article></div></div>",
+            "<article><p>Text</p></article><div class='related-posts'><article class='card'>Other</article></div>",
+            "<article>Text</article><ol class='comment-list'><li><article id='comment-5'>Other</article><article class='comment-body'>Other</article></ol>"]
+    for html in kept:
+        assert html_text.parse(html).text(set()) == "Text"
+    for html in ("<div class='sidebar'>x</div>", "<div id='comments-12'>x</div>", "<article class='comment'>x</article>", "<div class='site-footer'><p>x</div>"):
+        assert html_text.parse(html).text(set()) == ""
+
+
 def test_removes_what_a_site_repeats(spark):
     box = "<div><ul><li>Home<li>About us</ul></div>"
     page = lambda k, host, text: (k, f"https://{host}/p{k}", f"<body>{box if k % 2 else box + ' '}<div><p>{text}</p><p>Shared words.</p></div></body>", "x")

@@ -35,6 +35,10 @@ _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "
 _NOISE = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb
 breadcrumbs cookie cookies consent notice notices alert popup modal newsletter subscribe subscription comment comments disqus replies share
 sharing social related recommended footer masthead widget toolbar pagination pager complementary contentinfo search login signup""".split())
+#: Words that make such a name a remark on the page's state, as in ``has-sidebar`` or ``comments-open``.
+_STATES = set("has have with without no not is open opened closed enabled disabled allowed on off".split())
+#: Words that name reader comments even if they are marked up as articles.
+_REMARKS = {"comment", "comments", "disqus", "replies"}
 _CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "figure", "details", "center", "fieldset", "header"}
 _BLOCKS = _CONTAINERS | set("""address article aside blockquote body caption dd dt figcaption footer form h1 h2 h3 h4 h5 h6 hr html li main nav p
 pre summary tbody td tfoot th thead tr""".split())
@@ -47,6 +51,21 @@ def _hash(text: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "surrogatepass")), "big", signed=True)
 
 
+def _named_noise(tag: str, attributes: str) -> bool:
+    """Whether the names of an element say that it isn't part of the article.
+
+    One word is enough, unless another makes it a remark on state. An ``article`` is kept if its
+    names say anything else too, since they are often made from its headline.
+    """
+    for found in _NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(re.findall("[a-z]+", name))
+            noise = words & _NOISE
+            if noise and not words & _STATES and (tag != "article" or noise == words or noise & _REMARKS):
+                return True
+    return False
+
+
 @dataclass
 class _Open:
     tag: str
@@ -54,6 +73,8 @@ class _Open:
     dropped: bool
     within: tuple[int, ...]
     main: int
+    #: Where the element starts whose names had this one dropped.
+    cause: int | None = None
 
 
 @dataclass
@@ -84,9 +105,14 @@ class Page:
         return "\n".join(text for text, _, sure in left if sure == surest)
 
 
-def parse(html: str | None) -> Page:
-    """Read a page as browsers do, closing elements that were left open."""
+def parse(html: str | None, spared: frozenset[int] = frozenset()) -> Page:
+    """Read a page as browsers do, closing elements that were left open.
+
+    If the only ``article`` or ``main`` elements stand inside elements that were dropped for their
+    names, the page is read again with these, which start at the places ``spared``, kept.
+    """
     html = html or ""
+    wronged: set[int] = set()
     page, parts = Page(), []
     stack = [_Open("", 0, False, (), 0)]
 
@@ -143,19 +169,25 @@ def parse(html: str | None) -> Page:
         top = stack[-1]
         main = max(top.main, 2 if tag == "article" else 1 if tag == "main" else 0)
         dropped = top.dropped or tag in _ASIDE or tag == "header" and not main
+        cause = top.cause
         if not dropped and found[3] and tag not in ("html", "body", "main"):
-            names = {w for m in _NAMES.finditer(found[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            dropped = bool(names & _NOISE) or bool(_HIDDEN.search(found[3]))
+            dropped = bool(_HIDDEN.search(found[3]))
+            if not dropped and found.start() not in spared and _named_noise(tag, found[3]):
+                dropped, cause = True, found.start()
+        elif cause is not None and tag in ("article", "main") and not _named_noise(tag, found[3] or ""):
+            wronged.add(cause)
         within = top.within
         if tag in _CONTAINERS and not dropped:
             within = (*within, len(page.hashes))
             page.hashes.append(0)
             page.sizes.append(0)
-        stack.append(_Open(tag, found.start(), dropped, within, main))
+        stack.append(_Open(tag, found.start(), dropped, within, main, cause))
     if not stack[-1].dropped:
         parts.append(html[at:])
     close(1, len(html))
     flush()
+    if wronged and not any(sure for _, _, sure in page.blocks):
+        return parse(html, spared | wronged)
     return page
 
 
