@@ -105,5 +105,11 @@ def test_empty_tables(spark):
     assert ngram_model.score_texts(docs, model).count() == 0
     assert ngram_model.score_texts(spark.createDataFrame([(1, "a b")], docs.schema), model).first().n_known == 0
     assert toxicity.score_toxicity(docs, toxicity.NoisyOr({}, -1.0)).count() == 0
-    with pytest.raises(ValueError):
-        language_id.learn(spark.createDataFrame([], "text string, lang string"))
+    labelled = "doc_id long, text string, lang string"
+    assert language_id.drop_unidentified(spark.createDataFrame([], labelled)).count() == 0
+    unlabelled = spark.createDataFrame([(1, "some words", None), (2, "12 .", None), (3, None, "en")], labelled)
+    assert [r.doc_id for r in language_id.drop_unidentified(unlabelled).collect()] == [1]
+    without_letters = spark.createDataFrame([(1, "12", "en"), (2, "--", "fr")], labelled)
+    assert language_id.drop_unidentified(without_letters).count() == 0
+    few = spark.createDataFrame([(k, f"one text {k}", "en") for k in range(3)] + [(9, "un texte", "fr")], labelled)
+    assert {r.lang_pred for r in language_id.identify_languages(few, language_id.learn(few)).collect()} == {"en", "fr"}

@@ -98,6 +98,8 @@ class LanguageModels:
 
     def __init__(self, counts: dict[str, dict[str, int]], order: int = ORDER):
         self.languages, self.order = sorted(counts), order
+        if not counts:
+            return
         alphabet = len({c for grams in counts.values() for g in grams for c in g}) + 1
         models = [smoothed(counts[name], order, alphabet) for name in self.languages]
         self.floor = -np.log(alphabet)
@@ -129,8 +131,8 @@ class LanguageModels:
     def cross_entropy(self, text: str | None) -> tuple[np.ndarray, int]:
         """Nats per character in each language, and the number of characters; none if no letter."""
         codes = letters(text)
-        if len(codes) < 2:
-            return np.zeros(len(self.languages)), 0
+        if len(codes) < 2 or not self.languages:
+            return np.zeros(len(self.languages)), max(0, len(codes) - 1)
         codes = np.concatenate([np.full(self.order - 2, 32, np.uint32), codes]) if self.order > 2 else codes
         total = np.zeros(len(self.languages))
         ends = np.arange(self.order - 1, len(codes))
@@ -162,6 +164,8 @@ class LanguageModels:
         entropy, length = self.cross_entropy(text)
         if not length:
             return "und", 0.0, 0.0, True
+        if not self.languages:
+            return "und", 0.0, 0.0, False
         best = int(entropy.argmin())
         odds = np.exp((entropy[best] - entropy) * min(length, SCORE_CHARS))
         highest, between, within = self.usual[best]
@@ -173,15 +177,19 @@ def learn(labelled: DataFrame, learn_docs: int = LEARN_DOCS, order: int = ORDER)
     """Fit the models to the rows of ``labelled`` (``text, lang``) that have both.
 
     About ``learn_docs`` whole documents per language are used, picked by the hash of their text; their
-    n-grams are counted in Spark. What reaches the driver is bounded by that number.
+    n-grams are counted in Spark. What reaches the driver is bounded by that number. A tenth or so of
+    them calibrate the rejection; a language that would have none left to learn from isn't calibrated
+    and never rejects. Without any labelled text, or an empty table, the models know no language.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModels({}, order)
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, learn_docs / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     picked = rows.where(place < share[F.col("lang")]).withColumn("check", F.pmod(F.hash("text"), F.lit(CALIBRATE_ONE_IN)) == 0)
+    unlearned = [r.lang for r in picked.groupBy("lang").agg(F.min("check").alias("all")).where("all").collect()]
+    picked = picked.withColumn("check", F.col("check") & ~F.col("lang").isin(unlearned))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, Counter] = {}
@@ -190,14 +198,14 @@ def learn(labelled: DataFrame, learn_docs: int = LEARN_DOCS, order: int = ORDER)
                 line = " " * (order - 2) + letters(text).tobytes().decode("utf-32-le", "surrogatepass")
                 found.setdefault(lang, Counter()).update(line[k:k + order] for k in range(len(line) - order + 1))
         for lang, grams in found.items():
+            if not grams:
+                continue
             yield pd.DataFrame({"lang": lang, "gram": list(grams), "n": list(grams.values())})
 
     grams = picked.where("not check").select("text", "lang").mapInPandas(count, "lang string, gram string, n long")
     counts: dict[str, dict[str, int]] = {}
     for lang, gram, n in grams.groupBy("lang", "gram").agg(F.sum("n")).toPandas().itertuples(index=False):
         counts.setdefault(lang, {})[gram] = int(n)
-    if not counts:  # so few rows that all of them are for calibration
-        return learn(labelled.union(labelled.selectExpr(*[f"concat(text, ' ') as text" if c == "text" else f"`{c}`" for c in labelled.columns])), learn_docs, order)
     models = LanguageModels(counts, order)
     models.calibrate([(r.lang, r.text) for r in picked.where("check").select("lang", "text").toLocalIterator()])
     return models
@@ -207,7 +215,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Predict the language of each row of ``docs`` (``doc_id, text``) from its whole text.
 
     Returns ``doc_id, lang_pred, score, cross_entropy, rejected``. A null text, or one without a
-    letter, is ``und`` with score 0 and rejected. Other columns are ignored, and equal texts get
+    letter, is ``und`` with score 0 and rejected. If the models know no language, other texts are
+    ``und`` too, but not rejected. Other columns are ignored, and equal texts get
     equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)  # its size is bounded by learn_docs
@@ -222,7 +231,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``doc_id, text, lang``) whose text is in one of their languages."""
+    """The rows of ``docs`` (``doc_id, text, lang``) whose text is in one of their languages.
+
+    Where no row has a language, all texts with letters stay.
+    """
     gone = identify_languages(docs, learn(docs)).where("rejected").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
