@@ -4,7 +4,8 @@
 ``kev_entries.parquet``, ``epss_scores.parquet``, ``api_requests.parquet``,
 ``plan_requests.parquet``, ``prediction_requests.parquet``, ``guidance_docs.parquet``).
 Every job returns a DataFrame; jobs whose product is a stored table or report also
-write it under the session's work folder (see :mod:`vulnlake.plans.lakehouse`).
+write it under the session's work folder (see :mod:`vulnlake.plans.lakehouse`). Reports are
+persisted before they are written, so that returning them doesn't compute them again.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
-from vulnlake.operators import analyst, feeds, gold, history, ml, monitoring, quality, remediation, retrieval, summaries
+from vulnlake.operators import analyst, drift, feeds, gold, history, ml, monitoring, quality, remediation, retrieval, summaries
 from vulnlake.plans import archive, catalog, incremental, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.sources.readers import path_exists, stream_input
@@ -231,7 +232,7 @@ def cwe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_priority_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 highest-risk rows of the filtered view, also written as a CSV report."""
     lh = lakehouse(spark, data_dir)
-    table = analyst.top_priority_table(filter_vulnerabilities(spark, data_dir), lh.vulnerability_priority())
+    table = analyst.top_priority_table(filter_vulnerabilities(spark, data_dir), lh.vulnerability_priority()).persist()
     write_csv_report(table, lh.report_path("top_priority_table"))
     return table
 
@@ -272,11 +273,14 @@ def constraint_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existence, rows and columns of the silver and gold tables."""
+    """Existence, rows and columns of the silver and gold tables, as stored for the present inputs.
+
+    Nothing is built: a table that no job has written yet is reported as not found.
+    """
     lh = lakehouse(spark, data_dir)
-    names = ["silver_nvd", "silver_kev", "silver_epss", *refresh.GOLD_STEPS]
-    tables = {name: getattr(lh, name)() for name in names}
-    return quality.profile_tables(spark, tables)
+    names = [*refresh.SILVER_STEPS, *refresh.GOLD_STEPS]
+    return quality.profile_tables(spark, {
+        name: spark.read.parquet(lh.table_path(name)) if lh.is_built(name) else None for name in names})
 
 
 def risk_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,16 +301,15 @@ def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-endpoint health, busiest first; also written as CSV."""
     lh = lakehouse(spark, data_dir)
-    out = monitoring.endpoint_summary(_request_log(spark, data_dir))
-    write_csv_report(out.orderBy(F.desc("request_count"), "path"), lh.report_path("api_endpoint_summary"),
-                     single_file=False)
-    return out.orderBy(F.desc("request_count"), "path")
+    out = monitoring.endpoint_summary(_request_log(spark, data_dir)).orderBy(F.desc("request_count"), "path").persist()
+    write_csv_report(out, lh.report_path("api_endpoint_summary"), single_file=False)
+    return out
 
 
 def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row service health summary; also written as JSON."""
     lh = lakehouse(spark, data_dir)
-    out = monitoring.monitoring_summary(_request_log(spark, data_dir))
+    out = monitoring.monitoring_summary(_request_log(spark, data_dir)).persist()
     write_json_report(out, lh.report_path("api_monitoring_summary"))
     return out
 
@@ -379,20 +382,10 @@ def priority_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remediation_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One remediation plan per plan request, stored as JSON for reuse."""
+    """One remediation plan per plan request, stored for reuse."""
     lh = lakehouse(spark, data_dir)
-
-    def build() -> DataFrame:
-        return remediation.remediation_plans(lh.input("plan_requests"), lh.mart_vulnerability_priority(),
-                                             lh.guidance_index(), lh.guidance_docs())
-
-    with lh._lock:
-        if not lh.is_built("remediation_plans"):
-            plans = build()
-            plans.write.mode("overwrite").option("ignoreNullFields", False).json(lh.path("plans", "requests"))
-            lh.schemas["remediation_plans"] = plans.schema
-            lh._built.add("remediation_plans")
-    return spark.read.schema(lh.schemas["remediation_plans"]).json(lh.path("plans", "requests"))
+    return lh.stored("remediation_plans", lambda: remediation.remediation_plans(
+        lh.input("plan_requests"), lh.mart_vulnerability_priority(), lh.guidance_index(), lh.guidance_docs()))
 
 
 def remediation_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,19 +401,17 @@ def remediation_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Markdown documents of the plans; one document per plan is written as text."""
-    lh = lakehouse(spark, data_dir)
+    """Markdown documents of the plans, stored as JSON Lines with one document per line."""
+    target = lakehouse(spark, data_dir).path("plans", "markdown")
     docs = remediation.plan_markdown(remediation_plans(spark, data_dir))
-    docs.select("request_id", "markdown").write.mode("overwrite").partitionBy("request_id").text(
-        lh.path("plans", "markdown")
-    )
-    return docs
+    docs.write.mode("overwrite").option("ignoreNullFields", False).json(target)
+    return spark.read.schema(docs.schema).json(target)
 
 
 def evaluate_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness checks of every plan, also written as CSV."""
     lh = lakehouse(spark, data_dir)
-    out = remediation.evaluate_plans(remediation_plans(spark, data_dir))
+    out = remediation.evaluate_plans(remediation_plans(spark, data_dir)).persist()
     write_csv_report(out, lh.report_path("plan_evaluation"), single_file=False)
     return out
 
@@ -428,7 +419,7 @@ def evaluate_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass counts and rate of the plan evaluation, also written as JSON."""
     lh = lakehouse(spark, data_dir)
-    out = remediation.plan_evaluation_summary(remediation.evaluate_plans(remediation_plans(spark, data_dir)))
+    out = remediation.plan_evaluation_summary(remediation.evaluate_plans(remediation_plans(spark, data_dir))).persist()
     write_json_report(out, lh.report_path("plan_evaluation_summary"))
     return out
 
@@ -490,6 +481,11 @@ def _formula_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.formula_predictions(training_set(spark, data_dir))
 
 
+def prediction_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each classifier input of the prediction requests has moved away from the training data."""
+    return drift.input_drift(training_set(spark, data_dir), validate_prediction_inputs(spark, data_dir).where("valid"))
+
+
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline metrics of the formula stand-in predictions over the labelled examples."""
     return ml.model_metrics(_formula_predictions(spark, data_dir))

@@ -1,9 +1,9 @@
 """Access-log analytics: per-endpoint health, overall health, traffic windows and ingest checks.
 
-An error is a status of 400 or more. The exact 95th percentile uses Spark's ``percentile``
-(linear interpolation between closest ranks), whose partial state is a value->count map
-merged across tasks, so a hot path is never gathered as raw rows into one task; for very
-large logs :func:`approx_endpoint_latency` uses a fixed-size quantile sketch instead.
+An error is a status of 400 or more. The 95th percentile is exact, interpolated between the
+closest ranks; only the range of latencies that holds these ranks is sorted, so neither a hot
+path's rows nor its distinct latencies meet in one task. :func:`approx_endpoint_latency` reads
+the log once instead of twice, with a quantile sketch.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.parsing import exact_mean, parse_iso_timestamp, round_half_up
 from vulnlake.operators.common import exact_mean_sql
+from vulnlake.operators.distribution import exact_percentile
 
 LOG_COLUMNS = ["timestamp_utc", "method", "path", "status_code", "response_time_ms", "client_host"]
 TRAFFIC_WINDOW = "5 minutes"
@@ -29,12 +30,14 @@ def with_request_time(log: DataFrame) -> DataFrame:
 
 def endpoint_summary(log: DataFrame) -> DataFrame:
     """Per literal path: requests, errors, mean and p95 latency (3 places)."""
-    return log.groupBy("path").agg(
+    counts = log.groupBy("path").agg(
         F.count(F.lit(1)).cast("bigint").alias("request_count"),
         F.count_if(_is_error()).cast("bigint").alias("error_count"),
         exact_mean("response_time_ms", 3).alias("average_response_time_ms"),
-        round_half_up(F.percentile("response_time_ms", 0.95), 3).alias("p95_response_time_ms"),
     )
+    high = exact_percentile(log, ["path"], "response_time_ms", 0.95).withColumnRenamed("path", "_path")
+    return counts.join(high, F.col("path").eqNullSafe(F.col("_path")), "left").select(
+        *counts.columns, round_half_up("percentile", 3).alias("p95_response_time_ms"))
 
 
 def monitoring_summary(log: DataFrame) -> DataFrame:
@@ -44,13 +47,13 @@ def monitoring_summary(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total_requests"),
         F.count_if(_is_error()).cast("bigint").alias("error_count"),
         exact_mean("response_time_ms", 3).alias("_avg"),
-        round_half_up(F.percentile("response_time_ms", 0.95), 3).alias("_p95"),
         F.count_distinct("path").cast("bigint").alias("unique_paths"),
         F.min("request_time").alias("first_request_utc"),
         F.max("request_time").alias("last_request_utc"),
     )
+    high = exact_percentile(log, [], "response_time_ms", 0.95).select(round_half_up("percentile", 3).alias("_p95"))
     empty = F.col("total_requests") == 0
-    return agg.select(
+    return agg.join(high).select(
         "total_requests",
         "error_count",
         F.when(empty, F.lit(0.0))

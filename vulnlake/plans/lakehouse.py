@@ -1,10 +1,14 @@
-"""Where the stored tables live, and building each one once per session.
+"""Where the stored tables live, and building each one once per state of its inputs.
 
 A :class:`Lakehouse` ties a folder of raw inputs to a folder of derived tables (silver,
 gold, marts, reports, models, stream state). Each derived table is written once and
 read back, so later steps start from a short lineage over stored Parquet instead of
 recomputing the feeds, and a lost executor only costs the step in flight.
 
+A table's folder is named for the state of the raw inputs that it is made from. So a later
+session finds it again, and input files that were added, removed or replaced lead to a new
+folder. Older folders stay; delete them when no running job reads them.
+
 The work folder comes from the session: ``spark.vulnlake.work.dir`` if set, else the
 cluster's shared ``spark.checkpoint.dir``, else the SQL warehouse folder.
 """
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.operators import gold, marts, retrieval, silver, summaries
-from vulnlake.sources.readers import read_input, read_table
+from vulnlake.sources.readers import path_exists, read_input, read_table, table_path
 from vulnlake.sources.writers import write_table
 
 WORK_DIR_KEY = "spark.vulnlake.work.dir"
@@ -65,6 +69,16 @@ MART_TABLES = [
     "mart_cwe_risk_summary",
 ]
 
+# Raw inputs of the stored tables that aren't made from all three feeds and nothing else.
+FEEDS = ["nvd_pages", "kev_entries", "epss_scores"]
+TABLE_INPUTS = {
+    "silver_nvd": ["nvd_pages"],
+    "silver_kev": ["kev_entries"],
+    "silver_epss": ["epss_scores"],
+    "guidance_tfidf_index": ["guidance_docs"],
+    "remediation_plans": [*FEEDS, "plan_requests", "guidance_docs"],
+}
+
 # Column types of the stored tables, used to restore order and types on read-back
 # (partition columns come back last and with inferred types).
 _STORED_TYPES = {
@@ -83,18 +97,15 @@ class Lakehouse:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.root = root.rstrip("/")
-        self._built: set[str] = set()
+        self._stale: set[str] = set()
+        self._named: dict[str, str] = {}
         self._lock = threading.RLock()
-        self.schemas: dict[str, object] = {}
 
     # ------------------------------------------------------------------ construction
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Lakehouse":
-        """The lakehouse of ``data_dir`` in this session, created on first use.
-
-        Tables built earlier in the same session for the same inputs are reused.
-        """
+        """The lakehouse of ``data_dir`` in this session, created on first use."""
         base = root or f"{work_root(spark)}/vulnlake/{_input_key(data_dir)}"
         app = spark.sparkContext.applicationId
         with cls._registry_lock:
@@ -109,7 +120,19 @@ class Lakehouse:
         return "/".join([self.root, *parts])
 
     def table_path(self, name: str) -> str:
-        return self.path("tables", name)
+        """Where a table made from the inputs as they are now is, or would be, stored."""
+        return self.path("tables", name, self.input_state(TABLE_INPUTS.get(name, FEEDS)))
+
+    def input_state(self, names: list[str]) -> str:
+        """A digest of the number, size and time of raw input files; a missing input counts as empty."""
+        states = []
+        for name in names:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(self.data_dir, name))
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            if fs.exists(path):
+                held = fs.getContentSummary(path)
+                states.append((name, held.getFileCount(), held.getLength(), fs.getFileStatus(path).getModificationTime()))
+        return hashlib.sha1(repr(states).encode("utf-8")).hexdigest()[:16]
 
     def report_path(self, name: str) -> str:
         return self.path("reports", name)
@@ -120,28 +143,30 @@ class Lakehouse:
 
     # ------------------------------------------------------------------ build-once tables
 
-    def _read_stored(self, name: str, columns: list[str]) -> DataFrame:
-        df = read_table(self.spark, self.table_path(name))
-        return df.select(
-            *[F.col(c).cast(_STORED_TYPES[c]).alias(c) if c in _STORED_TYPES else F.col(c) for c in columns]
-        )
+    def stored(self, name: str, build: Callable[[], DataFrame], partitions: list[str] | None = None) -> DataFrame:
+        """The stored table ``name``, written first if it doesn't exist for the present inputs."""
+        with self._lock:
+            path = self.table_path(name)
+            if not self.is_built(name):
+                write_table(build(), path, partitions)
+                self._stale.discard(name)
+        return read_table(self.spark, path)
 
     def _materialize(self, name: str, build: Callable[[], DataFrame], columns: list[str],
                      partitions: list[str] | None) -> DataFrame:
-        with self._lock:
-            if name not in self._built:
-                write_table(build(), self.table_path(name), partitions)
-                self._built.add(name)
-        return self._read_stored(name, columns)
+        df = self.stored(name, build, partitions)
+        return df.select(
+            *[F.col(c).cast(_STORED_TYPES[c]).alias(c) if c in _STORED_TYPES else F.col(c) for c in columns]
+        )
 
     def mark_stale(self, *names: str) -> None:
-        """Forget that tables were built, so the next access rebuilds them."""
+        """Have the next access write tables anew, although their inputs haven't changed."""
         with self._lock:
-            for name in names:
-                self._built.discard(name)
+            self._stale.update(names)
 
     def is_built(self, name: str) -> bool:
-        return name in self._built
+        """Whether a table was written in full for the present inputs, in this session or before."""
+        return name not in self._stale and path_exists(self.spark, f"{self.table_path(name)}/_SUCCESS")
 
     def silver_nvd(self) -> DataFrame:
         cols, parts = SILVER_TABLES["silver_nvd"]
@@ -202,12 +227,12 @@ class Lakehouse:
         return marts.stg_cwe_risk_summary(self.cwe_risk_summary())
 
     def _mart(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        df = self.stored(name, build)
         with self._lock:
-            if name not in self._built:
-                write_table(build(), self.table_path(name))
-                self._built.add(name)
+            if self._named.get(name) != self.table_path(name):
                 self.register(name)
-        return read_table(self.spark, self.table_path(name))
+                self._named[name] = self.table_path(name)
+        return df
 
     def register(self, name: str, database: str | None = None) -> None:
         """Name a stored table in the catalog, in place of an older one.

@@ -64,7 +64,6 @@ class RefreshRun:
 
     def _step(self, step: str) -> None:
         if self._done(step):
-            self.lh._built.add(step)
             return
         if self.fresh:
             self.lh.mark_stale(step)
