@@ -93,20 +93,25 @@ def _next_level(frontier: DataFrame, edges: DataFrame, level: int) -> DataFrame:
     States with ``shorter`` 1 look for words with one letter less, so their edit skips a letter.
     The others replace a letter, and only by a smaller one, since each pair is wanted once.
     """
-    text, edits, shorter = F.col("text"), F.col("edits"), F.col("shorter")
+    text, edits, shorter, step, start = (F.col(name) for name in ("text", "edits", "shorter", "step", "start"))
     size = F.char_length("text") - shorter
-    step = _stride(size)
-    start = F.floor(size / 2).cast("int") + F.lit(level) * step
-    own = _part(text, start + edits * shorter, step)
-    wider = _part(text, start, step + shorter)
-    same = F.col("label") == own
-    edited = (edits == 0) & (F.levenshtein("label", wider, 1) == 1) & ((shorter == 1) | (F.col("label") < own))
-    moved = frontier.join(edges, "node").where(same | edited).withColumn("edits", F.when(same, edits).otherwise(1))
-    following = F.ascii(_part(text, start + step + F.col("edits") * shorter, F.lit(1)))
-    can_go_on = F.expr("ahead").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), following % 64)) != 0
-    open_end = F.col("word").isNull() & ((F.col("edits") == 0) | can_go_on)
-    at_end = F.col("word").isNotNull() & (F.col("edits") + shorter > 0)
-    return moved.where(open_end | at_end).select("text", "back", "shorter", F.col("child").alias("node"), "edits", "word")
+
+    def bit(place: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(_part(text, place, F.lit(1))) % 64)
+
+    # All that a state compares with its edges is worked out once per state, before the join.
+    states = frontier.withColumns({"step": _stride(size), "start": F.floor(size / 2).cast("int")}).withColumn("start", start + F.lit(level) * step)
+    states = states.withColumns({
+        "own": _part(text, start + edits * shorter, step), "wider": _part(text, start, step + shorter), "second": _part(text, start + 1, F.lit(1)),
+        "after": F.when(edits == 0, F.lit(-1).cast("long")).otherwise(bit(start + step + shorter)), "after_edit": bit(start + step + shorter)}).drop("start")
+    same = F.col("label") == F.col("own")
+    one_letter = F.when(shorter == 1, F.col("label") == F.col("second")).otherwise(F.col("label") < F.col("own"))
+    several = (F.levenshtein("label", "wider", 1) == 1) & ((shorter == 1) | (F.col("label") < F.col("own")))
+    edited = (edits == 0) & F.when(step == 1, one_letter).otherwise(several)
+    open_end = F.col("word").isNull() & (F.col("ahead").bitwiseAND(F.when(same, F.col("after")).otherwise(F.col("after_edit"))) != 0)
+    at_end = F.col("word").isNotNull() & (~same | (edits + shorter > 0))
+    moved = states.join(edges, "node").where((same | edited) & (open_end | at_end))
+    return moved.select("text", "back", "shorter", F.col("child").alias("node"), F.when(same, edits).otherwise(1).alias("edits"), "word")
 
 
 def spelling_variants(words: DataFrame, min_letters: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:
