@@ -12,8 +12,6 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +27,8 @@ from vulnlake.llm.common import read_table, stored
 BLOCK_DOCS, BLOCK_PAIRS = 1 << 16, 4_000_000
 #: From this many documents on, a bitmap has a bit per document of its block, not a list of numbers.
 DENSE = 4096
-#: Words that a worker remembers before it starts afresh, and characters of the longest one.
-REMEMBERED, LONGEST = 200_000, 64
-
-#: A space that follows a word: no token of either kind spans it.
-WORD_GAP = re.compile(r"(?<=\S) ")
+#: Links from which on a group's pairs are counted by distinct token, not listed.
+LARGE_GROUP = 4096
 
 #: One row per document (``pair_a`` is null) or per bitmap.
 _INDEX = pa.schema([
@@ -43,8 +38,31 @@ _INDEX = pa.schema([
 _INDEX_DDL = ("block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
               "pair_a int, pair_b int, digit int, holders long, bitmap binary")
 
-#: Counts of A tokens, B tokens, groups and links; the groups as text; linked pairs and how often each is.
-Part = tuple[int, int, int, int, str, bytes, bytes]
+
+class Alignment:
+    """One text's tokens ``a`` and ``b``, each with the number of its group, which count from 0."""
+
+    def __init__(self, a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray):
+        self.a, self.b = a, b
+        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        self.group_a, self.group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        self.size_a, self.size_b = np.bincount(self.group_a, minlength=len(both)), np.bincount(self.group_b, minlength=len(both))
+        self.n_links = int(self.size_a @ self.size_b)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Linked pairs, token A in the bits from 40 on and B from 16 on, and how often each is linked."""
+        a, b = self.a.astype("<u8") << np.uint64(40), self.b.astype("<u8") << np.uint64(16)
+        start_b = np.cumsum(self.size_b) - self.size_b
+        large = self.size_a * self.size_b >= LARGE_GROUP
+        partners = np.where(large, 0, self.size_b)[self.group_a]
+        first = np.cumsum(partners) - partners
+        other = np.arange(partners.sum()) + np.repeat(start_b[self.group_a] - first, partners)
+        keys, times = [np.repeat(a, partners) | b[other]], [np.ones(len(other), "<i8")]
+        for group in np.flatnonzero(large):
+            (some_a, n_a), (some_b, n_b) = (np.unique(x[g == group], return_counts=True) for x, g in ((a, self.group_a), (b, self.group_b)))
+            keys.append((some_a[:, None] | some_b).ravel())
+            times.append((n_a[:, None] * n_b).ravel())
+        return np.concatenate(keys), np.concatenate(times)
 
 
 class Aligner:
@@ -55,58 +73,32 @@ class Aligner:
         self.b = SentencePieceProcessor(model_file=path_b)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.known: dict[str, Part | None] = {}
-
-    def text(self, text: str | None) -> list[Part]:
-        """The aligned parts of a text, or none if either tokenizer doesn't give its bytes back."""
+        self.length_a = np.array([len(self.a.bytes_of.get(i, b"")) for i in range(max(self.a.bytes_of) + 1)])
+        self.length_b = np.array([len(b) for b in self.bytes_b])
+        # Each id as text with what can follow it: a token of its group, or the group's other half or end.
+        self.text_a, self.text_b = (np.array([[f"{i}," for i in range(n)], [f"{i}{end}" for i in range(n)]], object)
+                                    for n, end in ((len(self.length_a), "|"), (len(pieces), ";")))
+
+    def align(self, text: str | None) -> Alignment | None:
+        """Align a whole text; nothing if it is empty or a tokenizer doesn't give its bytes back."""
         if not text:
-            return []
-        words = WORD_GAP.split(text) if self.by_word else [text]
-        if len(words) > 1 and not words[-1].strip():
-            words[-2:] = [" ".join(words[-2:])]
-        parts = []
-        for word in words:
-            part = self.known.get(word, 0)
-            if part == 0:
-                part = self._align(word)
-                if len(word) <= LONGEST:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[word] = part
-            if part is None:
-                return []
-            parts.append(part)
-        return parts
-
-    def _align(self, word: str) -> Part | None:
-        a, b = self.a.encode(" " + word).tolist(), self.b.encode(word)
-        raw_a, raw_b = [self.a.bytes_of[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(raw_a) == b"".join(raw_b) == (" " + word).encode("utf-8", "replace"):
             return None
-        i = j = links = 0
-        groups, pairs = [], Counter()
-        while i < len(a):
-            first, other = i, j
-            lead = len(raw_a[i]) - len(raw_b[j])
-            i, j = i + 1, j + 1
-            while lead:
-                if lead < 0:
-                    lead, i = lead + len(raw_a[i]), i + 1
-                else:
-                    lead, j = lead - len(raw_b[j]), j + 1
-            group_a, group_b = a[first:i], b[other:j]
-            links += len(group_a) * len(group_b)
-            groups.append(",".join(map(str, group_a)) + "|" + ",".join(map(str, group_b)))
-            if len(group_a) == len(group_b) == 1:
-                pairs[group_a[0] << 40 | group_b[0] << 16] += 1
-            else:
-                counts_b = Counter(group_b).items()
-                for x, n in Counter(group_a).items():
-                    for y, m in counts_b:
-                        pairs[x << 40 | y << 16] += n * m
-        return (len(a), len(b), len(groups), links, ";".join(groups), np.array(list(pairs), "<u8").tobytes(),
-                np.array(list(pairs.values()), "<i8").tobytes())
+        a, b, raw = self.a.encode(" " + text), self.b.encode(text), (" " + text).encode("utf-8", "replace")
+        ends_a = np.cumsum(self.length_a[a])
+        if ends_a[-1] != len(raw) or b"".join([self.bytes_b[i] for i in b]) != raw:
+            return None
+        b = np.array(b)
+        return Alignment(a, ends_a, b, np.cumsum(self.length_b[b]))
+
+    def groups(self, found: Alignment | None) -> str:
+        """The groups as text: ids of A and B, as in ``a1,a2|b1;a3|b2,b3``."""
+        if found is None:
+            return ""
+        texts = np.empty(len(found.a) + len(found.b), object)
+        last_a, last_b = (np.r_[g[1:] != g[:-1], True].astype(int) for g in (found.group_a, found.group_b))
+        texts[np.arange(len(found.a)) + (np.cumsum(found.size_b) - found.size_b)[found.group_a]] = self.text_a[last_a, found.a]
+        texts[np.arange(len(found.b)) + np.cumsum(found.size_a)[found.group_b]] = self.text_b[last_b, found.b]
+        return "".join(texts.tolist())[:-1]
 
 
 @functools.lru_cache(maxsize=1)
@@ -123,7 +115,7 @@ def aligned_groups(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(path_a, path_b)
         for rows in batches:
-            groups = [";".join([part[4] for part in aligner.text(text)]) for text in rows["text"].to_pylist()]
+            groups = [aligner.groups(aligner.align(text)) for text in rows["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(groups, pa.string())], ["doc_id", "groups"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, "doc_id long, groups string")
@@ -187,17 +179,21 @@ def pair_index(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         def close() -> Iterator[pa.RecordBatch]:
             names = ["place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
             yield _batch({"block": np.full(len(made), block)} | dict(zip(names, zip(*made))), len(made))
-            yield from _postings(block, np.concatenate(keys), np.concatenate(times))
+            if keys:
+                yield from _postings(block, np.concatenate(keys), np.concatenate(times))
 
         for rows in batches:
             for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-                parts = aligner.text(text)
-                n_a, n_b, n_groups, n_links, groups, pairs, counts = zip(*parts) if parts else ((),) * 7
-                digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if parts else ""
-                keys.append(np.frombuffer(b"".join(pairs), "<u8") | np.uint64(len(made)))
-                times.append(np.frombuffer(b"".join(counts), "<i8"))
-                made.append((len(made), doc_id, sum(n_a), sum(n_b), sum(n_groups), sum(n_links), digest))
-                size += len(keys[-1])
+                found = aligner.align(text)
+                if found is None:
+                    made.append((len(made), doc_id, 0, 0, 0, 0, ""))
+                else:
+                    pairs, counts = found.links()
+                    keys.append(pairs | np.uint64(len(made)))
+                    times.append(counts)
+                    size += len(pairs)
+                    digest = hashlib.sha256(aligner.groups(found).encode()).hexdigest()
+                    made.append((len(made), doc_id, len(found.a), len(found.b), len(found.size_a), found.n_links, digest))
                 if size >= BLOCK_PAIRS or len(made) == BLOCK_DOCS:
                     yield from close()
                     block, made, keys, times, size = block + 1, [], [], [], 0
