@@ -58,50 +58,55 @@ def test_toxicity_is_learned_from_documents_and_located(spark):
     assert toxicity.score_toxicity(docs, only_clean).where("score >= 0.5").count() == 0
 
 
-def plain_scores(train, asked):
-    """Interpolated modified Kneser-Ney over word pairs, straight from its definition."""
+def plain_scores(train, asked, order):
+    """Interpolated modified Kneser-Ney over word n-grams, straight from its definition."""
     words = lambda t: [*(t or "").lower().split(), "</s>"]
-    pairs = Counter(p for t in train for p in zip(["<s>", *words(t)], words(t)))
+    def grams(t):
+        padded = ["<s>"] * (order - 1) + words(t)
+        return [tuple(padded[k:k + order]) for k in range(len(words(t)))]
     seen = Counter(w for t in train for w in words(t))
-    before, after = Counter(w for _, w in pairs), defaultdict(list)
-    for (h, _), n in pairs.items():
-        after[h].append(n)
-    def cuts(counts):
-        kinds = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
-        return ngram_model._discounts(kinds)
-    d, e = cuts(pairs.values()), cuts(before.values())
-    left = sum(e[min(n, 3)] for n in before.values()) / len(pairs)
+    whole = {n: Counter(g[order - n:] for t in train for g in grams(t)) for n in range(1, order + 1)}
+    counts = {order: whole[order]}
+    for n in range(order - 1, 0, -1):
+        before = Counter(g[1:] for g in whole[n + 1])
+        counts[n] = {g: whole[n][g] if g[0] == "<s>" else k for g, k in before.items()}
+    cuts = {n: ngram_model._discounts([sum(c == k for c in counts[n].values()) for k in (1, 2, 3, 4)]) for n in counts}
+    after = defaultdict(list)
+    for n in counts:
+        for g, k in counts[n].items():
+            after[g[:-1]].append(k)
     total, size = sum(seen.values()), len(seen)
-    def chance(h, w):
-        low = (before[w] - e[min(before[w], 3)]) / len(pairs) + left / (size + 1)
-        if h not in after:
+    def chance(g):
+        low = chance(g[1:]) if len(g) > 1 else 1 / (size + 1)
+        if g[:-1] not in after:
             return low
-        n = pairs[h, w]
-        return (n - d[min(n, 3)] + sum(d[min(k, 3)] for k in after[h]) * low) / sum(after[h])
+        k, cut, others = counts[len(g)].get(g, 0), cuts[len(g)], after[g[:-1]]
+        return (k - cut[min(k, 3)] + sum(cut[min(o, 3)] for o in others) * low) / sum(others)
     for t in asked:
         w = words(t)
         yield (len(w), sum(seen[x] > 0 for x in w), sum(math.log10((seen[x] + 0.5) / (total + 0.5 * (size + 1))) for x in w),
-               sum(math.log10(chance(h, x)) for h, x in zip(["<s>", *w], w)))
+               sum(math.log10(chance(g)) for g in grams(t)))
 
 
-def test_pair_model_equals_its_definition(spark, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_its_definition(spark, order):
     rng = random.Random(8)
     vocabulary = [f"v{k}" for k in range(60)]
     prose = lambda n: " ".join(rng.choices(vocabulary, [1 / (k + 1) for k in range(60)], k=n))
-    train = [prose(rng.choice((1, 5, 40))) for _ in range(80)] + [None, "", "V0 v1\tv0 "]
-    asked = [prose(9), None, "", "unseen words here v0", "V1 V1 v1", prose(3000)]
-    model = ngram_model.learn(spark.createDataFrame([(t, 1) for t in train], "text string, owner int"))
+    train = [prose(rng.choice((1, 5, 40))) for _ in range(80)] + [None, "", "V0 v1\tv0 "] + ["rare words stand here once"]
+    asked = [prose(9), None, "", "unseen words here v0", "V1 V1 v1", "rare words stand here", prose(3000)]
+    model = ngram_model.learn(spark.createDataFrame([(t, 1) for t in train], "text string, owner int"), order)
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(asked)], "doc_id long, text string, score int")
     got = {r.doc_id: r for r in ngram_model.score_texts(docs, model).collect()}
     assert model.tokens == sum(len((t or "").split()) + 1 for t in train)
-    for k, (n, known, base, score) in enumerate(plain_scores(train, asked)):
+    for k, (n, known, base, score) in enumerate(plain_scores(train, asked, order)):
         assert (got[k].n_tokens, got[k].n_known) == (n, known)
         assert got[k].base_score == pytest.approx(base) and got[k].score == pytest.approx(score)
 
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    model = ngram_model.learn(docs)
+    model = ngram_model.learn(docs, 3)
     assert ngram_model.score_texts(docs, model).count() == 0
     assert ngram_model.score_texts(spark.createDataFrame([(1, "a b")], docs.schema), model).first().n_known == 0
     assert toxicity.score_toxicity(docs, toxicity.NoisyOr({}, -1.0)).count() == 0
