@@ -36,6 +36,14 @@ def test_exact_duplicates_equal_brute_force(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {w[0] for w in want if w[3]}
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (2, "a b"), (1, "other"), (3, None), (3, None), (None, "c"), (None, "c"), (4, "d")]
+    docs = spark.createDataFrame([(i, t, {"k": 1}) for i, t in rows], "doc_id long, text string, copies map<string,int>")
+    kept = hash_index.drop_exact_duplicates(docs)
+    got = sorted((r.doc_id or 0, (r.text or "").replace(" ", "")) for r in kept.collect())
+    assert kept.columns == docs.columns and got == [(0, "c"), (1, "ab"), (1, "other"), (3, ""), (4, "d")]
+
+
 def test_directory_doubles_only_overfull_buckets(spark):
     entries = spark.createDataFrame([(k,) for k in [*range(10), *(range(-(1 << 62), -(1 << 62) + 3))]], "key long")
     got = {r.slot: r.bucket for r in hash_index.directory(entries, 5, 4).collect()}

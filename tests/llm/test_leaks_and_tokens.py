@@ -36,6 +36,14 @@ def test_finds_items_with_replaced_words_and_leaves_others(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {i for i, _, want in rows if not want}
 
 
+def test_finds_items_of_few_words_when_asked(spark):
+    docs = spark.createDataFrame([(1, "x One two, three y"), (2, "one two other three"), (3, "three"), (4, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(3, "one two three"), (1, "three"), (0, "")], "item_id long, text string")
+    found = lambda **asked: {(r.doc_id, r.item_id) for r in decontaminate.leaked_passages(docs, bench, **asked).collect()}
+    assert found() == set() and found(least_words=3) == {(1, 3)}
+    assert found(least_words=1) == {(1, 3), (1, 1), (2, 1), (3, 1)}
+
+
 def test_finds_short_items_whichever_words_are_replaced(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("aeioulmnrst", k=6))

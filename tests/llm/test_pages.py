@@ -75,6 +75,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
             ask(10, 1, {"etag": 'W/"v1"', "Content-Length": "0", "Date": "new"}), ask(11, 5, {"ETag": '"v1"'}), ask(12, 200, {"ETag": '"v2"'}),
             ask(13, 8, {"ETag": '"v1"'}), ask(14, 0, {}), ask(15, 301, {"ETag": "1"}), ask(16, 401, {"Last-Modified": "Mon", "ETag": "2"}),
             ask(17, None, {}), ask(18, 9, {}, None), ask(19, 9, {}, "http://y.org"), ask(19, 9, {}, "http://y.org")]
+    rows.append(rows[0])  # a response stored twice
     schema = "record_id long, record_type string, url string, fetched_at timestamp, status int, headers map<string,string>, body string, page int"
     got = revisits.resolve_revisits(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.record_id, r.response_id, r.outcome) for r in got if r.record_id < 17) == [

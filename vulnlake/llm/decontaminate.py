@@ -19,7 +19,7 @@ from vulnlake.llm.common import read_table, stored
 #: Positions marked 1 have to agree. Of 12 to 25 words a fifth can be replaced, whichever they are: one of the masks
 #: still fits somewhere.
 MASKS = ("11111", "1100111")
-#: Masks for items with fewer words than ``SHORT``. Some five neighbours have at most one word replaced, and these meet them.
+#: Masks for items with fewer words than ``SHORT``, down to ``LEAST_WORDS``. Some five neighbours have at most one word replaced, and these meet them.
 SHORT_MASKS, SHORT, LEAST_WORDS = ("1111", "10111", "11011", "11101"), 12, 5
 #: Words compared at a time; a shorter item is compared as a whole.
 STRETCH = 25
@@ -53,13 +53,14 @@ def _placed(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, stretch: int = STRETCH,
-                    similarity: float = SIMILARITY) -> DataFrame:
+                    similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """Find the passages of ``benchmark`` (``item_id, text``) in ``docs`` (``doc_id, text``).
 
     Words are runs of letters and digits in lower case; in scripts without spaces, each character is one. Returns one row per document and item:
     ``doc_id, item_id``, ``matched`` (most words of the item that agree at one alignment) and
     ``first_word`` (where the item's first word falls in the document; negative if only its
-    later part is there). Null and empty texts, and items of fewer than five words, match nothing.
+    later part is there). Null and empty texts, and items of fewer than ``least_words`` words, match nothing.
+    Where that is set below five, items of one to four words match where they stand unchanged, however common they are.
     Repeated rows count once. Other columns are ignored.
 
     Seeds and hits are written before they are joined, so that Spark knows their size: it
@@ -69,10 +70,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select("item_id", _words("text").alias("item")).distinct().withColumn("item_key", F.xxhash64("item_id", "item"))
     keyed = items.select(F.col("item_key").alias("id"), F.col("item").alias("words"))
-    short = keyed.where(F.size("words").between(LEAST_WORDS, SHORT - 1))
-    placed = _placed(keyed.where(F.size("words") >= SHORT), masks)
-    if not short.isEmpty():  # else no text could meet their masks
-        placed, masks = placed.union(_placed(short, SHORT_MASKS)), (*masks, *SHORT_MASKS)
+    placed = _placed(keyed.where(F.size("words") >= max(SHORT, least_words)), masks)
+    whole = [(n, n, ("1" * n,)) for n in range(max(1, least_words), LEAST_WORDS)]
+    for least, most, fitting in [*whole, (max(least_words, LEAST_WORDS), SHORT - 1, SHORT_MASKS)]:
+        short = keyed.where(F.size("words").between(least, most))
+        if not short.isEmpty():  # else no text could meet their masks
+            placed, masks = placed.union(_placed(short, fitting)), tuple(dict.fromkeys((*masks, *fitting)))
     seeds = placed.select(
         F.col("id").alias("item_key"), F.col("at").alias("item_at"), "seed")
     known = stored(seeds.select("seed").distinct(), "benchmark-seeds")

@@ -8,10 +8,10 @@ as a chain of entries, since entries are formed by comparing the texts' bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.llm.common import WHITE_SPACE, new_shared_path, read_table
+from vulnlake.llm.common import WHITE_SPACE, new_shared_path, read_table, stored
 
 #: Entries that a bucket may hold before its part of the directory doubles.
 BUCKET_ENTRIES = 1 << 17
@@ -19,9 +19,12 @@ BUCKET_ENTRIES = 1 << 17
 MAX_DEPTH = 12
 
 
+def _bare(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE + "+", "")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    bare = docs.select("doc_id", F.char_length(text).alias("length"), F.regexp_replace(text, WHITE_SPACE + "+", "").alias("bare"))
+    bare = docs.select("doc_id", F.char_length(F.coalesce(F.col("text"), F.lit(""))).alias("length"), _bare(F.col("text")).alias("bare"))
     return bare.withColumn("key", F.xxhash64("bare"))
 
 
@@ -82,9 +85,21 @@ def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES, max_
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when each group of equal texts keeps one."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """The rows of ``docs`` that stay when each group of equal texts keeps one.
+
+    Of rows that repeat both ``doc_id`` and text, one stays. An empty table stays empty.
+    """
+    kept = stored(exact_duplicates(docs).where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("copies")), "kept-rows")
+    digest = F.sha2(_bare(docs["text"]), 256)
+
+    def among(some: DataFrame) -> DataFrame:
+        return docs.join(some, docs["doc_id"].eqNullSafe(some["doc_id"]) & (digest == some["text_sha256"]), "left_semi")
+
+    repeated = kept.where("copies > 1")
+    if repeated.isEmpty():  # else only those rows are compared once more
+        return among(kept)
+    one_each = among(repeated).select(F.struct("*").alias("row"), "doc_id", digest.alias("digest")).dropDuplicates(["doc_id", "digest"])
+    return among(kept.where("copies = 1")).unionByName(one_each.select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from vulnlake.llm.common import WHITE_SPACE, Known, new_shared_path, read_table,
 #: Words are known by 48 bits of their hash; these two stand for a text's start and end.
 WORD_BITS, START, END = 48, 1, 2
 #: Words of the longest n-grams, unless a caller asks for others.
-ORDER = 3
+ORDER = 2
 #: Characters of training text per file, which sets the number of owner tasks.
 CHARS_PER_FILE = 12_000_000
 #: N-grams that a task counts, or scores, at once.

@@ -51,7 +51,7 @@ def resolve_revisits(records: DataFrame, block: str = "hour") -> DataFrame:
     merged ``headers`` and the ``body``. ``outcome`` is ``resolved``, ``changed`` (the entity tag, or without
     one the modification time, differs), ``unverified`` (no validator in common) or ``missing`` (no
     earlier response). Only responses with status 200 and a body count. A revisit without a URL or time
-    is ``missing``. Of responses at one instant, the highest ``record_id`` counts. Other columns are ignored.
+    is ``missing``. A response that is stored twice counts once. Of responses at one instant, the highest ``record_id`` counts. Other columns are ignored.
 
     A popular URL is split into blocks of time: its records are ordered within each block, and
     only each block's last response is carried to later ones. Bodies join by id at the end.
@@ -70,6 +70,8 @@ def resolve_revisits(records: DataFrame, block: str = "hour") -> DataFrame:
     found = near.join(carried, ["page", "block"]).select("record_id", F.coalesce("near", "carried")["record_id"].alias("response_id"))
     responses = records.where("record_type = 'response' and status = 200 and body is not null").select(
         F.col("record_id").alias("response_id"), _lower_keys(F.col("headers")).alias("held"), "body")
+    order = F.struct("body", F.array_sort(F.map_entries("held")))
+    responses = responses.groupBy("response_id").agg(F.max_by(F.struct("held", "body"), order).alias("kept")).select("response_id", "kept.*")
     joined = (asked.select("record_id", "url", "fetched_at", F.col("own").alias("asked"))
               .join(found.where("response_id is not null").distinct(), "record_id", "left").join(responses, "response_id", "left"))
     same = F.coalesce(_agree("etag"), _agree("last-modified"))

@@ -202,7 +202,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: i
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` that stay when each group of near copies keeps its smallest ``doc_id``."""
+    """The rows of ``docs`` that stay when each group of near copies keeps its smallest ``doc_id``.
+
+    Rows that share a ``doc_id`` stay or go together; exact deduplication removes repeated rows. Rows
+    without a ``doc_id`` stay. An empty table stays empty.
+    """
     gone = near_duplicates(docs, words, max_distance).where("doc_id <> component_id").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
