@@ -77,10 +77,26 @@ def test_scores_after_the_catalog_still_count(spark, small_dir, scratch):
     entries.write.parquet(f"{scratch}/kev_entries.parquet")
     scores.where(~late).write.parquet(f"{scratch}/epss_scores.parquet")
     job = RescoringJob(spark, nvd, f"{scratch}/state")
-    job.initial_load()
+    job.load_descriptions()
     job.run_scores(stream_input(spark, scratch, "epss_scores"))
     job.run_catalog(stream_input(spark, scratch, "kev_entries"))
     scores.where(late).write.mode("append").parquet(f"{scratch}/epss_scores.parquet")
     job.run_scores(stream_input(spark, scratch, "epss_scores"))
     want = gold.vulnerability_priority(nvd, silver.silver_kev(entries), gold.latest_epss(silver.silver_epss(scores)))
     assert rows_of(job.result()) == rows_of(want.select(*job.result().columns))
+
+
+def test_new_and_changed_descriptions_are_scored(spark, small_dir, scratch):
+    nvd = silver.silver_nvd(read_input(spark, small_dir, "nvd_pages")).cache()
+    scores, entries = read_input(spark, small_dir, "epss_scores"), read_input(spark, small_dir, "kev_entries")
+    scores.write.parquet(f"{scratch}/epss_scores.parquet")
+    entries.write.parquet(f"{scratch}/kev_entries.parquet")
+    part = F.pmod(F.hash("cve_id"), F.lit(3))
+    first = nvd.where(part > 0).withColumn("cvss_base_score", F.when(part == 1, F.lit(1.0)).otherwise(F.col("cvss_base_score")))
+    for described in (first, nvd, nvd):
+        job = RescoringJob(spark, described, f"{scratch}/state")
+        job.load_descriptions()
+        job.run_scores(stream_input(spark, scratch, "epss_scores"))
+        job.run_catalog(stream_input(spark, scratch, "kev_entries"))
+    want = gold.vulnerability_priority(nvd, silver.silver_kev(entries), gold.latest_epss(silver.silver_epss(scores)))
+    assert rows_of(job.result()) == rows_of(want.select(*job.result().columns))

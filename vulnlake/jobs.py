@@ -559,7 +559,7 @@ def priority_rescore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores and levels, brought up to date with the score and catalog files that have arrived."""
     lh = lakehouse(spark, data_dir)
     job = RescoringJob(spark, lh.silver_nvd(), lh.path("streams", "rescoring"))
-    job.initial_load()
+    job.load_descriptions()
     job.run_scores(stream_input(spark, data_dir, "epss_scores"))
     job.run_catalog(stream_input(spark, data_dir, "kev_entries"))
     return job.result()

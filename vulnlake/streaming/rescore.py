@@ -1,6 +1,7 @@
-"""Streaming rescoring: keep risk scores current as score rows and catalog entries arrive.
+"""Streaming rescoring: keep risk scores current as descriptions, score rows and catalog entries arrive.
 
-The description feed is loaded in full first and scored with no score or catalog data.
+Descriptions that are new or changed since the last run are scored first, with the score and
+catalog data known by then.
 Then the score stream and the catalog stream each maintain a current table (newest
 score per CVE; newest catalog row per CVE) and, for every micro-batch, rescore only
 the CVEs that batch changed, joining them to the silver description table and both
@@ -10,6 +11,7 @@ current tables, and upsert those rows into a versioned gold table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vulnlake.operators import gold, silver
 from vulnlake.plans.versioned import VersionedTable
@@ -23,13 +25,14 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 
 class RescoringJob:
-    """State folders of one rescoring job under ``root``; ``silver_nvd`` is the loaded description table."""
+    """State folders of one rescoring job under ``root``; ``silver_nvd`` is the current description table."""
 
     def __init__(self, spark: SparkSession, silver_nvd: DataFrame, root: str):
         self.spark = spark
         self.silver_nvd = silver_nvd
         self.root = root.rstrip("/")
         self.gold = VersionedTable(spark, f"{self.root}/gold")
+        self.described = VersionedTable(spark, f"{self.root}/described")
         self.epss = VersionedTable(spark, f"{self.root}/current_epss")
         self.kev = VersionedTable(spark, f"{self.root}/current_kev")
 
@@ -42,9 +45,16 @@ class RescoringJob:
             f"{c} {t}" for c, t in zip(silver.SILVER_KEV_COLUMNS, ["string"] * 4 + ["date", "date"] + ["string"] * 5
                                        + ["int", "int"])))
 
-    def initial_load(self) -> None:
-        if self.gold.latest() is None:
-            self.gold.commit(gold.vulnerability_priority(self.silver_nvd, self._current_kev(), self._current_epss()))
+    def load_descriptions(self) -> None:
+        """Score the descriptions that are new or changed; their digests are kept once that is done."""
+        changed = self.silver_nvd.select("cve_id", F.xxhash64(*self.silver_nvd.columns).alias("digest"))
+        known = self.described.latest()
+        if known is not None:
+            changed = changed.join(known, ["cve_id", "digest"], "left_anti")
+            if changed.isEmpty():
+                return
+        self.rescore(changed)
+        self.described.upsert(changed, ["cve_id"])
 
     def rescore(self, changed_ids: DataFrame) -> None:
         rows = self.silver_nvd.join(changed_ids.select("cve_id").distinct(), "cve_id", "left_semi")
