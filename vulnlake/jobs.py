@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.ids import normalized_cve_id, valid_cve_id
-from vulnlake.operators import analyst, drift, feeds, gold, history, ml, monitoring, quality, remediation, retrieval, summaries
+from vulnlake.operators import analyst, drift, exposure, feeds, gold, history, ml, monitoring, quality, remediation, retrieval, summaries
 from vulnlake.plans import archive, catalog, incremental, modeling, refresh
 from vulnlake.plans.lakehouse import Lakehouse
 from vulnlake.sources.readers import path_exists, stream_input
@@ -111,6 +111,29 @@ def undescribed_vulnerabilities(spark: SparkSession, data_dir: str) -> DataFrame
     return gold.undescribed_vulnerabilities(lh.silver_nvd(), lh.silver_kev(), lh.latest_epss())
 
 
+def vendor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk per real vendor, although the feeds spell one vendor in several ways."""
+    lh = lakehouse(spark, data_dir)
+    return exposure.vendor_exposure(lh.vulnerability_priority(), lh.silver_nvd(), lh.silver_kev())
+
+
+def exploitation_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vulnerabilities whose exploitation probability rose within a month, each with its largest rise."""
+    lh = lakehouse(spark, data_dir)
+    return exposure.exploitation_surges(lh.input("epss_scores"), lh.silver_kev())
+
+
+def vulnerability_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later version of a vulnerability's description changed."""
+    return exposure.vulnerability_revisions(lakehouse(spark, data_dir).input("nvd_pages"))
+
+
+def urgent_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Urgent vulnerabilities and who has asked for their remediation plans, if anyone."""
+    lh = lakehouse(spark, data_dir)
+    return exposure.urgent_plan_coverage(lh.mart_vulnerability_priority(), lh.input("plan_requests"), _request_log(spark, data_dir))
+
+
 def priority_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each vulnerability's priority level changed over time."""
     lh = lakehouse(spark, data_dir)
