@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from vulnlake.operators.groups import connected_groups, shared_dir
+
+__all__ = ["WHITE_SPACE", "Known", "connected_groups", "new_shared_path", "read_table", "shared_dir", "stored"]
 
 #: What ASCII text tools treat as white space, as a regular expression class.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -31,22 +33,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The folder that driver and executors share, from ``spark.checkpoint.dir``.
-
-    Where the setting is missing, a temporary folder serves a local session; a cluster
-    must name one, since its executors can't see each other's disks.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
-
-
 def new_shared_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
@@ -57,31 +43,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def connected_groups(edges: DataFrame) -> DataFrame:
-    """Label every node of an undirected graph with the smallest node it can reach.
-
-    ``edges`` has the columns ``a`` and ``b``; null ends and loops are ignored. Returns
-    ``node, root`` for each node that has a link. Rounds of large-star and small-star steps
-    (Kiveris et al., 2014) turn each component into a star around its smallest node; each
-    step is a grouped minimum and a join, so no component has to fit into one task.
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    ends = edges.where("a is not null and b is not null and a <> b")
-    links = ends.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
-                links.select("v", "v").distinct())
-        before = state
-        both = links.union(links.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
-                                               F.col("m").alias("v"))
-        links = small.distinct().checkpoint()
