@@ -16,6 +16,9 @@ from vulnlake.functions.scoring import DEFAULT_WEIGHTS, RiskWeights
 # The silver description columns that the risk score reads.
 SCORED_COLUMNS = ["cvss_base_score", "attack_vector", "user_interaction", "privileges_required"]
 
+# Scores that one task sweeps; it holds several sorted copies of them.
+SCORES_PER_TASK = 500_000
+
 
 def listing_days(kev_entries: DataFrame) -> DataFrame:
     """Each catalog id with the earliest day on which it was added, null if no entry has a valid one."""
@@ -31,7 +34,10 @@ def priority_history(silver_nvd: DataFrame, silver_epss: DataFrame, kev_entries:
     are no others, and so does a listing without a valid day. Unpublished vulnerabilities are left out.
     """
     published = silver_nvd.where("published_date is not null").select("cve_id", "published_date", *SCORED_COLUMNS)
-    best = silver_epss.groupBy("cve_id", "epss_date").agg(F.max(F.struct("epss_score", "epss_percentile"))["epss_percentile"].alias("percentile"))
+    # Everything below goes by vulnerability, so tasks stay small if the scores are dealt out to enough of them.
+    tasks = max(int(silver_nvd.sparkSession.conf.get("spark.sql.shuffle.partitions")), silver_epss.count() // SCORES_PER_TASK)
+    dealt = silver_epss.select("cve_id", "epss_date", "epss_score", "epss_percentile").repartition(tasks, "cve_id")
+    best = dealt.groupBy("cve_id", "epss_date").agg(F.max(F.struct("epss_score", "epss_percentile"))["epss_percentile"].alias("percentile"))
     scores = best.join(published.select("cve_id", "published_date"), "cve_id")
     # Scores from before the publication matter only by the newest of them.
     day = F.greatest("epss_date", "published_date")
@@ -46,7 +52,7 @@ def priority_history(silver_nvd: DataFrame, silver_epss: DataFrame, kev_entries:
     # A row per day on which something may change; `scored` says whether the day brings a percentile.
     own_days = base.select("cve_id", F.explode(F.array_distinct(F.array_compact(F.array("published_date", "listed_from")))).alias("day"),
                            F.lit(None).cast("double").alias("percentile"), F.lit(False).alias("scored"))
-    days = own_days.union(changes.where("day is not null").select("cve_id", "day", "percentile", F.lit(True))).groupBy("cve_id", "day").agg(
+    days = own_days.union(changes.where("day is not null").select("cve_id", "day", "percentile", F.lit(True))).repartition(tasks, "cve_id").groupBy("cve_id", "day").agg(
         F.max("percentile").alias("percentile"), F.max("scored").alias("scored"))
 
     in_order = Window.partitionBy("cve_id").orderBy("day")
