@@ -69,6 +69,12 @@ def stored_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame
     return rows
 
 
+def record_digests(records: DataFrame) -> DataFrame:
+    """A SHA-256 digest of each record's values, nulls and microseconds included."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    return records.select(F.unhex(F.sha2(F.to_json(F.struct("*"), options), 256)).alias("digest"))
+
+
 def import_report(spark: SparkSession, data_dir: str, sent_dir: str | None = None) -> DataFrame:
     """One row per imported source: ``source, record_count, distinct_ids, changed_records``.
 
@@ -83,7 +89,7 @@ def import_report(spark: SparkSession, data_dir: str, sent_dir: str | None = Non
         if sent_dir is None:
             changed = spark.range(1).select(F.lit(None).cast("long").alias("changed_records"))
         else:
-            changed = stored_records(spark, sent_dir, source).exceptAll(records).agg(F.count("*").alias("changed_records"))
+            changed = record_digests(stored_records(spark, sent_dir, source)).exceptAll(record_digests(records)).agg(F.count("*").alias("changed_records"))
         parts.append(counts.join(changed).select(F.lit(source).alias("source"), "record_count", "distinct_ids", "changed_records"))
     report = parts[0]
     for part in parts[1:]:
