@@ -452,7 +452,7 @@ def bulk_remediation_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = lakehouse(spark, data_dir)
     plans = remediation.bulk_plans(lh.mart_vulnerability_priority(), lh.guidance_index(), lh.guidance_docs())
     target = lh.path("plans", "bulk")
-    plans.write.mode("overwrite").option("ignoreNullFields", False).partitionBy("urgency").json(target)
+    plans.write.mode("overwrite").options(ignoreNullFields=False, compression="gzip").partitionBy("urgency").json(target)
     stored = spark.read.schema(plans.schema).json(target)
     return remediation.bulk_plan_summary(stored)
 
